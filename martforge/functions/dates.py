@@ -41,3 +41,14 @@ def parse_date_strict(c: Column | str) -> Column:
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit("unparsable date text: '"), c, F.lit("'"))).cast("date"),
     ).otherwise(parsed)
+
+
+def date_rule_sql(column: str) -> str:
+    """The date rule as a DuckDB SQL expression, for reference statements."""
+    t = f"trim({column})"
+    month = f"CAST(coalesce(nullif(regexp_extract({t}, '^[0-9]{{4}}-([0-9]{{1,2}})', 1), ''), '1') AS INTEGER)"
+    day = f"CAST(coalesce(nullif(regexp_extract({t}, '^[0-9]{{4}}-[0-9]{{1,2}}-([0-9]{{1,2}})', 1), ''), '1') AS INTEGER)"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '(?s)[0-9]{{4}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}([ T].*)?)?)?') "
+        f"THEN try(make_date(CAST(substr({t}, 1, 4) AS INTEGER), {month}, {day})) END"
+    )

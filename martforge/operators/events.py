@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martforge.operators.normalize import STAGED_HOLIDAYS_SQL
+
 NATIONAL = "National"
 REGIONAL = "Regional"
 LOCAL = "Local"
@@ -41,3 +43,14 @@ def local_event_days(holidays: DataFrame) -> DataFrame:
         .select("date", F.col("locale_name").alias("city"), F.lit(True).alias("is_local_holiday"))
         .distinct()
     )
+
+
+# Reference statements of the three flag tables over the staged calendar (DuckDB SQL).
+NATIONAL_EVENT_DAYS_SQL = f"""WITH h AS ({STAGED_HOLIDAYS_SQL})
+SELECT DISTINCT date, true AS is_national_holiday, type AS holiday_type FROM h WHERE locale = 'National'"""
+
+REGIONAL_EVENT_DAYS_SQL = f"""WITH h AS ({STAGED_HOLIDAYS_SQL})
+SELECT DISTINCT date, locale_name AS state, true AS is_regional_holiday FROM h WHERE locale = 'Regional'"""
+
+LOCAL_EVENT_DAYS_SQL = f"""WITH h AS ({STAGED_HOLIDAYS_SQL})
+SELECT DISTINCT date, locale_name AS city, true AS is_local_holiday FROM h WHERE locale = 'Local'"""

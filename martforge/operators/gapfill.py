@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.operators.normalize import STAGED_OIL_SQL
+
 _BUCKET = "__fill_bucket"
 
 
@@ -77,3 +79,20 @@ def _fill(df: DataFrame, order_col: str, value_col: str, partition_cols: list[st
         filled = F.coalesce(filled, F.col("__bwd_local"), F.col("__carry_bwd"))
     b = b.withColumn(value_col, F.when(dated, filled).otherwise(F.col(value_col)))
     return b.select(*cols)
+
+
+def _fill_sql(backward: bool) -> str:
+    later = (",\n                 first_value(dcoilwtico IGNORE NULLS) OVER (ORDER BY date "
+             "RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)") if backward else ""
+    return f"""WITH oil AS ({STAGED_OIL_SQL})
+SELECT date, coalesce(dcoilwtico,
+                 last_value(dcoilwtico IGNORE NULLS) OVER (ORDER BY date
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW){later}) AS dcoilwtico
+FROM oil WHERE date IS NOT NULL
+UNION ALL
+SELECT date, dcoilwtico FROM oil WHERE date IS NULL"""
+
+
+# Reference statements of the two fills over the staged price series (DuckDB SQL).
+FORWARD_FILL_OIL_SQL = _fill_sql(backward=False)
+GAP_FILL_OIL_SQL = _fill_sql(backward=True)

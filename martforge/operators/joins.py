@@ -13,7 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.events import local_event_days, national_event_days, regional_event_days
+from martforge.operators.events import (
+    LOCAL_EVENT_DAYS_SQL, NATIONAL_EVENT_DAYS_SQL, REGIONAL_EVENT_DAYS_SQL, local_event_days, national_event_days,
+    regional_event_days,
+)
+from martforge.operators.gapfill import GAP_FILL_OIL_SQL
+from martforge.operators.normalize import STAGED_SALES_SQL, STAGED_STORES_SQL, STAGED_TRAFFIC_SQL
 
 
 def join_store_attributes(sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -54,3 +59,27 @@ def calendar_fields(df: DataFrame, date_col: str = "date") -> DataFrame:
     """Add day_of_week (Sunday 1 to Saturday 7), month and year; a null date gives nulls."""
     d = F.col(date_col)
     return df.withColumns({"day_of_week": F.dayofweek(d), "month": F.month(d), "year": F.year(d)})
+
+
+# Reference statements of the single joins over the raw tables (DuckDB SQL).
+JOIN_STORE_ATTRIBUTES_SQL = f"""WITH sales AS ({STAGED_SALES_SQL}), stores_s AS ({STAGED_STORES_SQL})
+SELECT s.*, st.city, st.state, st.type, st.cluster FROM sales s LEFT JOIN stores_s st ON s.store_nbr = st.store_nbr"""
+
+JOIN_STORE_TRAFFIC_SQL = f"""WITH sales AS ({STAGED_SALES_SQL}), traffic AS ({STAGED_TRAFFIC_SQL})
+SELECT s.*, t.transactions FROM sales s LEFT JOIN traffic t ON s.date = t.date AND s.store_nbr = t.store_nbr"""
+
+JOIN_OIL_PRICE_SQL = f"""WITH sales AS ({STAGED_SALES_SQL}), oil_filled AS ({GAP_FILL_OIL_SQL})
+SELECT s.*, o.dcoilwtico FROM sales s LEFT JOIN oil_filled o ON s.date = o.date"""
+
+JOIN_EVENT_FLAGS_SQL = f"""WITH sales AS ({STAGED_SALES_SQL}), stores_s AS ({STAGED_STORES_SQL}),
+national AS ({NATIONAL_EVENT_DAYS_SQL}), regional AS ({REGIONAL_EVENT_DAYS_SQL}), local_days AS ({LOCAL_EVENT_DAYS_SQL})
+SELECT s.*, st.city, st.state, st.type, st.cluster, n.is_national_holiday, n.holiday_type,
+       r.is_regional_holiday, l.is_local_holiday
+FROM sales s LEFT JOIN stores_s st ON s.store_nbr = st.store_nbr
+LEFT JOIN national n ON s.date = n.date
+LEFT JOIN regional r ON s.date = r.date AND st.state = r.state
+LEFT JOIN local_days l ON s.date = l.date AND st.city = l.city"""
+
+CALENDAR_FIELDS_SQL = f"""WITH sales AS ({STAGED_SALES_SQL})
+SELECT id, date, CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week, CAST(month(date) AS INTEGER) AS month,
+       CAST(year(date) AS INTEGER) AS year FROM sales"""

@@ -15,8 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.gapfill import gap_fill
+from martforge.operators.events import LOCAL_EVENT_DAYS_SQL, NATIONAL_EVENT_DAYS_SQL, REGIONAL_EVENT_DAYS_SQL
+from martforge.operators.gapfill import GAP_FILL_OIL_SQL, gap_fill
 from martforge.operators.joins import calendar_fields, join_event_flags, join_oil_price, join_store_attributes, join_store_traffic
+from martforge.operators.normalize import STAGED_SALES_SQL, STAGED_STORES_SQL, STAGED_TRAFFIC_SQL
 from martforge.schemas import MART_COLUMNS
 
 
@@ -62,3 +64,29 @@ def build_mart(staged: StagedInputs) -> DataFrame:
         "is_national_holiday", "holiday_type", "is_regional_holiday", "is_local_holiday",
     )
     return mart.fillna(MART_DEFAULTS).select(*MART_COLUMNS)
+
+
+# Shared CTEs of the reference statements: staged inputs, filled prices and flag tables (DuckDB SQL).
+STAGED_CTES_SQL = f"""sales AS ({STAGED_SALES_SQL}),
+traffic AS ({STAGED_TRAFFIC_SQL}),
+stores_s AS ({STAGED_STORES_SQL}),
+oil_filled AS ({GAP_FILL_OIL_SQL}),
+national AS ({NATIONAL_EVENT_DAYS_SQL}),
+regional AS ({REGIONAL_EVENT_DAYS_SQL}),
+local_days AS ({LOCAL_EVENT_DAYS_SQL})"""
+
+# Reference statement of the mart over the raw tables (DuckDB SQL); DuckDB numbers Sunday 0, so 1 is added.
+FEATURE_MART_SQL = f"""WITH {STAGED_CTES_SQL}
+SELECT s.id, s.date, s.store_nbr, s.family, s.onpromotion, s.sales, st.type AS store_type, st.cluster,
+       CAST(coalesce(t.transactions, 0) AS INTEGER) AS store_transactions, o.dcoilwtico AS oil_price,
+       CAST(dayofweek(s.date) + 1 AS INTEGER) AS day_of_week, CAST(month(s.date) AS INTEGER) AS month,
+       CAST(year(s.date) AS INTEGER) AS year,
+       coalesce(n.is_national_holiday, false) AS is_national_holiday, coalesce(n.holiday_type, 'None') AS holiday_type,
+       coalesce(r.is_regional_holiday, false) AS is_regional_holiday, coalesce(l.is_local_holiday, false) AS is_local_holiday
+FROM sales s
+LEFT JOIN stores_s st ON s.store_nbr = st.store_nbr
+LEFT JOIN traffic t ON s.date = t.date AND s.store_nbr = t.store_nbr
+LEFT JOIN oil_filled o ON s.date = o.date
+LEFT JOIN national n ON s.date = n.date
+LEFT JOIN regional r ON s.date = r.date AND st.state = r.state
+LEFT JOIN local_days l ON s.date = l.date AND st.city = l.city"""

@@ -43,3 +43,23 @@ def family_mean_predictions(design: DataFrame, families: DataFrame) -> DataFrame
     """
     means = families.groupBy("family").agg(F.avg("label").alias("prediction"))
     return families.join(means, families["family"].eqNullSafe(means["family"]), "left").drop(means["family"])
+
+
+# Reference statements of the per-family baseline scores over the raw tables (DuckDB SQL).
+def _family_mean_sql() -> str:
+    from martforge.operators.mart import FEATURE_MART_SQL, STAGED_CTES_SQL
+    return f"""WITH {STAGED_CTES_SQL}, mart AS ({FEATURE_MART_SQL}),
+y AS (SELECT id, holiday_type, family, ln(1 + sales) AS label FROM mart),
+p AS (SELECT y.*, avg(label) OVER (PARTITION BY family) AS prediction FROM y)"""
+
+
+REGRESSION_METRICS_SQL = _family_mean_sql() + """
+SELECT count(*) AS n, sqrt(avg(power((exp(label) - 1) - (exp(prediction) - 1), 2))) AS rmse,
+       CASE WHEN var_pop(label) > 0 THEN 1 - avg(power(label - prediction, 2)) / var_pop(label)
+            WHEN avg(power(label - prediction, 2)) = 0 THEN 1.0 ELSE 0.0 END AS r2
+FROM p"""
+
+RESIDUALS_SQL = _family_mean_sql() + """
+SELECT id, holiday_type, exp(prediction) - 1 AS fitted, exp(label) - 1 AS actual,
+       (exp(label) - 1) - (exp(prediction) - 1) AS residual
+FROM p"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions.dates import parse_date_strict, parse_date_text
+from martforge.functions.dates import date_rule_sql, parse_date_strict, parse_date_text
 
 
 def _date(strict: bool):
@@ -64,3 +64,18 @@ def stage_holidays(raw: DataFrame, strict: bool = False) -> DataFrame:
         _date(strict)(F.col("date")).alias("date"),
         *[F.col(c).cast("string").alias(c) for c in ("type", "locale", "locale_name", "description", "transferred")],
     )
+
+
+# Reference statements of the five staging steps over the raw tables (DuckDB SQL).
+STAGED_SALES_SQL = f"""SELECT CAST(id AS BIGINT) AS id, {date_rule_sql('date')} AS date, store_nbr, family, sales,
+       CAST(coalesce(onpromotion, 0) AS INTEGER) AS onpromotion
+FROM daily_sales"""
+
+STAGED_TRAFFIC_SQL = f"""SELECT {date_rule_sql('date')} AS date, store_nbr, transactions FROM store_traffic"""
+
+STAGED_OIL_SQL = f"""SELECT {date_rule_sql('date')} AS date, dcoilwtico FROM oil_prices"""
+
+STAGED_STORES_SQL = """SELECT store_nbr, city, state, type, cluster FROM stores"""
+
+STAGED_HOLIDAYS_SQL = f"""SELECT {date_rule_sql('date')} AS date, type, locale, locale_name, description, transferred
+FROM holidays_events"""

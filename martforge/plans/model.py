@@ -45,7 +45,27 @@ def feature_names_column(i: int) -> str:
     return f"f{i:04d}"
 
 
-def build_pipeline(spec: DesignSpec, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> Pipeline:
+def _memory_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(int(text) / (1024 * 1024))
+
+
+def aggregation_memory_mb(spark: SparkSession) -> int:
+    """Memory for the forest's per-pass split statistics: a quarter of an executor, within [256, 4096] MB.
+
+    More memory lets one pass over the data grow more tree nodes, which cuts
+    the number of passes for deep trees.
+    """
+    conf = spark.sparkContext.getConf()
+    mem = conf.get("spark.executor.memory", None) or conf.get("spark.driver.memory", "1g")
+    return max(256, min(4096, _memory_mb(mem) // 4))
+
+
+def build_pipeline(spec: DesignSpec, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED,
+                   memory_mb: int = 256) -> Pipeline:
     cols = [feature_names_column(i) for i in range(spec.size)]
     select = ", ".join(f"{e} AS {n}" for e, n in zip(spec.expressions, cols))
     encode = SQLTransformer(statement=f"SELECT *, {select} FROM __THIS__")
@@ -62,8 +82,9 @@ def build_pipeline(spec: DesignSpec, num_trees: int = NUM_TREES, max_depth: int
         seed=seed,
         maxBins=32,
         minInstancesPerNode=1,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=memory_mb,
         cacheNodeIds=True,
+        checkpointInterval=10,
     )
     return Pipeline(stages=[encode, assemble, forest])
 
@@ -97,7 +118,8 @@ def design_spec(sample: DataFrame, train: DataFrame) -> DesignSpec:
 def fit_forest(train: DataFrame, spec: DesignSpec, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
                seed: int = SEED) -> FittedForest:
     """Fit the pipeline on rows carrying ``label`` and the raw predictor columns."""
-    model = build_pipeline(spec, num_trees, max_depth, seed).fit(train)
+    memory_mb = aggregation_memory_mb(train.sparkSession)
+    model = build_pipeline(spec, num_trees, max_depth, seed, memory_mb).fit(train)
     return FittedForest(model, spec)
 
 

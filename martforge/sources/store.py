@@ -36,7 +36,7 @@ class TableStore:
         return self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
