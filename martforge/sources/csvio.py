@@ -25,12 +25,15 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, strict:
     """Read CSV files with a header, binding columns to ``schema`` by position.
 
     Lenient mode turns bad numbers, empty fields and missing fields into
-    nulls; strict mode fails on the first malformed record. Records are
-    single-line, so large files split across tasks.
+    nulls; strict mode fails on the first malformed record. An unquoted empty
+    field is null while a quoted empty field ``""`` is empty text (the null
+    marker is set to a character that never occurs). Records are single-line,
+    so large files split across tasks.
     """
     return (
         spark.read.schema(schema)
         .options(**_COMMON)
+        .option("nullValue", "\u0000")
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .option("multiLine", "false")
         .option("enforceSchema", "true")
