@@ -70,6 +70,9 @@ def full_refresh(spark: SparkSession, raw: RawInputs, store: TableStore, feed_li
     With ``feed_lines``, malformed delivery lines go to the quarantine table
     and the well-formed ones are merged into the sales staging table first.
     ``stop_after`` ends the run after the named step, as an interrupted run.
+    Delivered records may lack a sales value (an empty field is not a fault),
+    so with a feed the model trains on rows with a defined label unless the
+    caller sets ``undefined_labels``.
     """
     staged = staged_frames(raw)
     if feed_lines is not None:
@@ -78,6 +81,8 @@ def full_refresh(spark: SparkSession, raw: RawInputs, store: TableStore, feed_li
     write_staging(store, staged)
     if stop_after != "staging":
         publish_mart(store, read_staging(store))
+    if feed_lines is not None:
+        train_options.setdefault("undefined_labels", "exclude")
     if stop_after not in ("staging", "mart"):
         train_and_log(spark, store.read(MART_TABLE), store, run_id=run_id, run_ts=run_ts,
                       stop_after=stop_after, **train_options)

@@ -135,12 +135,21 @@ class TrainingRun:
 def train_and_log(spark: SparkSession, mart: DataFrame, store: TableStore, run_id: str | None = None,
                   run_ts: dt.datetime | None = None, full_mart: bool = False, n: int = SAMPLE_SIZE,
                   seed: int = SEED, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
-                  stop_after: str | None = None) -> TrainingRun | None:
+                  stop_after: str | None = None, undefined_labels: str = "fail") -> TrainingRun | None:
     """Train the baseline on ``mart`` and log the run; ``None`` when the mart is empty.
 
     ``stop_after`` ('model' or 'importances') ends the run after that write,
     leaving the state an interrupted run leaves: no history row.
+    ``undefined_labels`` decides what happens to rows whose sales give no
+    finite log label (null, NaN or at most -1): 'fail' raises naming their
+    count; 'exclude' trains on the other rows, for jobs whose inputs may carry
+    delivered records without a sales value.
     """
+    if undefined_labels == "exclude":
+        s = F.col("sales")
+        mart = mart.where(s.isNotNull() & ~F.isnan(s) & (s > -1))
+    elif undefined_labels != "fail":
+        raise ValueError(f"undefined_labels must be 'fail' or 'exclude', not {undefined_labels!r}")
     if mart.isEmpty():
         return None
     ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
