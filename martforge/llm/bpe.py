@@ -29,9 +29,11 @@ from martforge.llm.shared import durable
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Text of one block; a longer document is a block of its own.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 #: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+#: Zstandard level of what blocks send and keep; they are written to disk twice.
+COMPRESSION_LEVEL = 9
 #: Joins words in a block; this byte never occurs in UTF-8.
 SEPARATOR = b"\xff"
 
@@ -43,13 +45,19 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compressed 32-bit numbers, stored byte plane by byte plane since most are small."""
-    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    """Compressed 32-bit numbers. Most are small: they take one byte, larger ones are marked there and follow in full."""
+    large = values[values >= 255].astype("<u4").view(np.uint8).reshape(-1, 4)
+    data = len(values).to_bytes(8, "little") + np.minimum(values, 255).astype(np.uint8).tobytes() + large.T.tobytes()
+    return zstandard.compress(data, COMPRESSION_LEVEL)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+    raw = zstandard.decompress(data)
+    count = int.from_bytes(raw[:8], "little")
+    values = np.frombuffer(raw, dtype=np.uint8, count=count, offset=8).astype(np.uint32)
+    large = np.frombuffer(raw, dtype=np.uint8, offset=8 + count).reshape(4, -1) if len(raw) > 8 + count else np.empty((4, 0), np.uint8)
+    values[values == 255] = np.ascontiguousarray(large.T).view("<u4").ravel()
+    return values
 
 
 def _block(number: int, ids: list, lengths: list[int], codes: list[np.ndarray], words: dict[str, int], shares: int) -> dict:
@@ -64,7 +72,7 @@ def _block(number: int, ids: list, lengths: list[int], codes: list[np.ndarray],
     for i, s in zip(by_count.tolist(), share.tolist()):
         dealt[s].append(known[i])
     return {"block": number, "ids": ids, "lengths": pack(np.array(lengths, dtype=np.uint32)), "codes": pack(rank[codes]),
-            "shares": pack(share), "words": [zstandard.compress(SEPARATOR.join(d)) if d else None for d in dealt]}
+            "shares": pack(share), "words": [zstandard.compress(SEPARATOR.join(d), COMPRESSION_LEVEL) if d else None for d in dealt]}
 
 
 def word_blocks(docs: DataFrame, pattern: str, shares: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -175,6 +183,14 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SP
     return whole.drop("block").mapInArrow(_assemble, f"doc_id {id_type}, token_ids array<int>")
 
 
+def _bytes_of(ids: np.ndarray, table: dict[int, bytes]) -> bytes:
+    return b"".join(map(table.__getitem__, ids.tolist()))
+
+
+def _id_arrays(column: pa.Array) -> list[np.ndarray]:
+    return [ids.values.to_numpy() if ids.is_valid else np.empty(0, dtype=np.int32) for ids in column]
+
+
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id``, ``token_ids`` and the ``decoded`` bytes, by a lookup in the table of token bytes.
 
@@ -184,29 +200,35 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     table = encoded.sparkSession.sparkContext.broadcast({i: token for token, i in ranks.items()})
 
     def decode(batches):
-        find = table.value.__getitem__
         for batch in batches:
-            texts = [b"".join(map(find, ids.values.to_numpy().tolist() if ids.is_valid else ())) for ids in batch.column(1)]
+            texts = [_bytes_of(ids, table.value) for ids in _id_arrays(batch.column(1))]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "token_ids", "decoded"])
 
     id_type = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "token_ids").mapInArrow(decode, f"doc_id {id_type}, token_ids array<int>, decoded binary")
 
 
-def token_digests(decoded: DataFrame) -> DataFrame:
-    """Token count and SHA-256 of ids (little-endian, 32 bits) and of decoded bytes, to compare encodings at a glance."""
+def round_trip_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Token count and SHA-256 of the ids (little-endian, 32 bits) and of the bytes they decode to.
+
+    Two encodings can be compared by these digests alone, and the last one
+    matches that of the text itself. Ids are decoded as in ``decode_documents``
+    and the texts dropped at once.
+    """
+    table = encoded.sparkSession.sparkContext.broadcast({i: token for token, i in ranks.items()})
 
     def digest(batches):
         for batch in batches:
-            ids = [x.values.to_numpy() for x in batch.column(1)]
+            found = _id_arrays(batch.column(1))
             yield pa.record_batch([
-                batch.column(0), pa.array([len(x) for x in ids], pa.int64()),
-                pa.array([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids], pa.string()),
-                pa.array([hashlib.sha256(x).hexdigest() for x in batch.column(2).to_pylist()], pa.string()),
+                batch.column(0), pa.array([len(ids) for ids in found], pa.int64()),
+                pa.array([hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest() for ids in found], pa.string()),
+                pa.array([hashlib.sha256(_bytes_of(ids, table.value)).hexdigest() for ids in found], pa.string()),
             ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    id_type = decoded.schema["doc_id"].dataType.simpleString()
-    return decoded.mapInArrow(digest, f"doc_id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    id_type = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "token_ids").mapInArrow(
+        digest, f"doc_id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def rank_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> str:

@@ -24,7 +24,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both."""
     ranks = bpe.load_ranks(bpe.rank_file())
     encoded = bpe.encode_documents(read(spark, folder, "documents"), ranks)
-    return bpe.token_digests(bpe.decode_documents(encoded, ranks))
+    return bpe.round_trip_digests(encoded, ranks)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
