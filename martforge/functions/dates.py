@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shapes after trimming: YYYY, YYYY-M[M], YYYY-M[M]-D[D] with an optional ' ...' or 'T...' tail.
-DATE_TEXT_PATTERN = r"(?s)^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$"
+DATE_TEXT_PATTERN = r"(?s)^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\z"
 
 
 def _col(c: Column | str) -> Column:

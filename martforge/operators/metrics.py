@@ -35,16 +35,6 @@ def residuals(df: DataFrame, label: str = "label", prediction: str = "prediction
     return df.select(*(keys or []), fitted.alias("fitted"), actual.alias("actual"), (actual - fitted).alias("residual"))
 
 
-def family_mean_predictions(design: DataFrame, families: DataFrame) -> DataFrame:
-    """Baseline predictions: the mean label of rows of the same family (null family as one group).
-
-    ``design`` carries id, holiday_type and label; ``families`` maps the same
-    rows to their family through a row index.
-    """
-    means = families.groupBy("family").agg(F.avg("label").alias("prediction"))
-    return families.join(means, families["family"].eqNullSafe(means["family"]), "left").drop(means["family"])
-
-
 # Reference statements of the per-family baseline scores over the raw tables (DuckDB SQL).
 def _family_mean_sql() -> str:
     from martforge.operators.mart import FEATURE_MART_SQL, STAGED_CTES_SQL

@@ -26,7 +26,7 @@ from martforge.operators.metrics import regression_metrics as score, residuals a
 from martforge.operators.sampling import hash_split, holdout_split, split_sizes, training_sample as draw_sample
 from martforge.plans import refresh
 from martforge.plans.model import load_model, predict_with, save_model, training_median
-from martforge.plans.training import RunLog, fit_prepared, model_path, prepare_sampled, train_and_log
+from martforge.plans.training import RunLog, fit_prepared, model_path, prepare_sampled, train_and_log, train_and_log_runs
 from martforge.schemas import MART_COLUMNS, STAGED_SALES, TRAINING_COLUMNS
 from martforge.sources import csvio, jdbc
 from martforge.sources.store import TableStore
@@ -137,7 +137,8 @@ def mart_partitioned_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the mart as a folder partitioned by year and month and read the whole folder back."""
     store = TableStore.fresh(spark)
     path = f"{store.location}/mart_by_month"
-    _mart(spark, sf_dir).write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    spread = _mart(spark, sf_dir).repartition("year", "month", F.pmod("id", F.lit(8)))
+    spread.write.mode("overwrite").partitionBy("year", "month").parquet(path)
     return spark.read.parquet(path).select(*MART_COLUMNS)
 
 
@@ -207,11 +208,12 @@ def feed_lateness_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_sales_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the feed into the staged history and rewrite the sales staging table with the result."""
+    """Set malformed lines aside, merge the others into the staged history and rewrite the sales staging table."""
     store = TableStore.fresh(spark)
-    merged = feed.upsert(_staged(spark, sf_dir).sales, _feed_lines(spark, sf_dir))
-    store.overwrite(merged, "train_staging_merged")
-    out = store.read("train_staging_merged")
+    lines = _feed_lines(spark, sf_dir)
+    store.overwrite(feed.quarantine(lines), refresh.QUARANTINE_TABLE)
+    store.overwrite(feed.upsert(_staged(spark, sf_dir).sales, lines), refresh.MERGED_TABLE)
+    out = store.read(refresh.MERGED_TABLE)
     store.overwrite(out.select(*feed.FEED_COLUMNS), refresh.STAGING_TABLES["sales"])
     return out
 
@@ -220,11 +222,9 @@ def refresh_mart_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the mart, then rebuild only the dates touched by the merged deliveries."""
     store = TableStore.fresh(spark)
     staged = _staged(spark, sf_dir)
-    store.overwrite(build_mart(staged), refresh.MART_TABLE)
-    merged = feed.upsert(staged.sales, _feed_lines(spark, sf_dir))
-    refreshed = feed.refresh_mart_dates(store.read(refresh.MART_TABLE), merged, staged)
-    store.overwrite(refreshed, "sales_features_mart_refreshed")
-    return store.read("sales_features_mart_refreshed")
+    store.overwrite(build_mart(staged).repartition("year", "month", F.pmod("id", F.lit(8))), refresh.MART_TABLE, ["year", "month"])
+    refresh.refresh_mart_dates(store, staged, _feed_lines(spark, sf_dir))
+    return store.read(refresh.MART_TABLE).select(*MART_COLUMNS)
 
 
 # --- model ------------------------------------------------------------------------
@@ -268,10 +268,16 @@ def training_median_impute(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _family_mean_scored(spark: SparkSession, sf_dir: str) -> DataFrame:
-    mart = _mart(spark, sf_dir)
+    """Mart rows with their family's mean label as prediction.
+
+    The means are a table of their own, so its size decides whether the join broadcasts them.
+    """
+    store = TableStore.fresh(spark)
+    mart = _mart_table(spark, sf_dir, store)
     check_labels(mart)
     rows = mart.select("id", "holiday_type", "family", label_column())
-    means = rows.groupBy("family").agg(F.avg("label").alias("prediction"))
+    store.overwrite(rows.groupBy("family").agg(F.avg("label").alias("prediction")), "family_means")
+    means = store.read("family_means")
     return rows.join(means, rows["family"].eqNullSafe(means["family"]), "left").select(
         rows["id"], rows["holiday_type"], rows["label"], means["prediction"])
 
@@ -343,8 +349,7 @@ INJECTED_RUNS = [
 def _two_logged_runs(spark: SparkSession, sf_dir: str) -> RunLog:
     store = TableStore.fresh(spark)
     mart = _mart_table(spark, sf_dir, store)
-    for run_id, ts in INJECTED_RUNS:
-        train_and_log(spark, mart, store, run_id=run_id, run_ts=ts)
+    train_and_log_runs(spark, mart, store, INJECTED_RUNS)
     return RunLog(store)
 
 

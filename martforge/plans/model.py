@@ -23,8 +23,6 @@ NUM_TREES = 200
 MAX_DEPTH = 16
 SEED = 42
 MODEL_NAME = "RandomForestRegressor"
-# The parameter record logged with every run.
-LOGGED_PARAMS = {"n_estimators": 200, "max_depth": 16, "n_jobs": -1, "random_state": 42}
 MEDIAN_RELATIVE_ERROR = 0.001
 
 

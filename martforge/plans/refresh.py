@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.operators import normalize
-from martforge.operators.feed import FEED_COLUMNS, quarantine, upsert
+from martforge.operators.feed import FEED_COLUMNS, quarantine, replace_touched_dates, touched_dates, upsert
 from martforge.operators.mart import StagedInputs, build_mart
 from martforge.plans.training import HISTORY_TABLE, IMPORTANCE_TABLE, train_and_log
 from martforge.sources.store import TableStore
-from martforge.sources.tables import RawInputs
+from martforge.sources.tables import RawInputs, load_csv_inputs
 
 STAGING_TABLES = {
     "stores": "stores_staging",
@@ -28,6 +29,8 @@ STAGING_TABLES = {
 }
 MART_TABLE = "sales_features_mart"
 QUARANTINE_TABLE = "feed_quarantine"
+MERGED_TABLE = "train_staging_merged"
+REFRESHED_TABLE = "sales_features_mart_refreshed"
 STEPS = ("staging", "mart", "model", "importances")
 
 
@@ -57,6 +60,28 @@ def publish_mart(store: TableStore, staged: StagedInputs) -> None:
     store.replace_rows(build_mart(staged), MART_TABLE)
 
 
+def refresh_mart_dates(store: TableStore, staged: StagedInputs, feed_lines: DataFrame) -> None:
+    """Merge deliveries into the sales history and rebuild the mart days they touch, in the published mart itself.
+
+    The mart is partitioned by year and month. Only months with a touched day
+    are written again; the files of all others stay as they are.
+    """
+    store.overwrite(upsert(staged.sales, feed_lines), MERGED_TABLE)
+    merged = store.read(MERGED_TABLE)
+    months = touched_dates(merged).select(F.year("date").alias("year"), F.month("date").alias("month")).distinct()
+    affected = store.read(MART_TABLE).join(F.broadcast(months), ["year", "month"], "left_semi")
+    store.overwrite(replace_touched_dates(affected, merged, staged), REFRESHED_TABLE)
+    store.replace_partitions(store.read(REFRESHED_TABLE), MART_TABLE)
+    store.drop(REFRESHED_TABLE)
+
+
+def mart_from_csv(spark: SparkSession, files: dict[str, str], store: TableStore) -> DataFrame:
+    """Stage the five source CSV files, named as for ``load_csv_inputs``, and publish the mart."""
+    write_staging(store, staged_frames(load_csv_inputs(spark, **files)))
+    publish_mart(store, read_staging(store))
+    return store.read(MART_TABLE)
+
+
 def cleanup_staging(store: TableStore) -> None:
     for table in STAGING_TABLES.values():
         store.drop(table)
@@ -71,8 +96,8 @@ def full_refresh(spark: SparkSession, raw: RawInputs, store: TableStore, feed_li
     and the well-formed ones are merged into the sales staging table first.
     ``stop_after`` ends the run after the named step, as an interrupted run.
     Delivered records may lack a sales value (an empty field is not a fault),
-    so with a feed the model trains on rows with a defined label unless the
-    caller sets ``undefined_labels``.
+    so with a feed the model trains on the rows that have one unless the caller
+    sets ``missing_sales``.
     """
     staged = staged_frames(raw)
     if feed_lines is not None:
@@ -82,7 +107,7 @@ def full_refresh(spark: SparkSession, raw: RawInputs, store: TableStore, feed_li
     if stop_after != "staging":
         publish_mart(store, read_staging(store))
     if feed_lines is not None:
-        train_options.setdefault("undefined_labels", "exclude")
+        train_options.setdefault("missing_sales", "exclude")
     if stop_after not in ("staging", "mart"):
         train_and_log(spark, store.read(MART_TABLE), store, run_id=run_id, run_ts=run_ts,
                       stop_after=stop_after, **train_options)

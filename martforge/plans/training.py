@@ -4,14 +4,17 @@ The job samples the mart, splits the sample, derives the encoding from the
 sample and the price fill from its train side, fits the forest, scores the
 test side, keeps the residuals, and logs the run. Log writes are ordered so
 that a history row marks a complete run: the model is saved first, then the
-importances are appended, and the history row comes last. A run id already
-in the history is refused before anything is written.
+importances are appended, and the history row comes last. A run id that either
+log already holds is refused before anything is written, so what a stopped run
+left behind never mixes with a later one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +22,11 @@ from pyspark.sql import functions as F
 
 from martforge.operators.encoding import check_labels, label_column
 from martforge.operators.metrics import regression_metrics, residuals
-from martforge.operators.sampling import SAMPLE_SIZE, SEED, hash_split, holdout_split, training_sample
+from martforge.operators.sampling import ROW_KEY, SAMPLE_SIZE, SEED, hash_split, holdout_split, training_sample
 from martforge.plans.model import (
-    LOGGED_PARAMS, MAX_DEPTH, MODEL_NAME, NUM_TREES, FittedForest, design_spec, fit_forest, save_model,
+    MAX_DEPTH, MODEL_NAME, NUM_TREES, FittedForest, design_spec, fit_forest, save_model,
 )
-from martforge.schemas import FEATURE_IMPORTANCE, RUN_HISTORY
+from martforge.schemas import FEATURE_IMPORTANCE, RUN_HISTORY, TRAINING_COLUMNS
 from martforge.sources.store import TableStore
 
 HISTORY_TABLE = "model_run_history"
@@ -33,7 +36,7 @@ RESIDUALS_TABLE = "test_residuals"
 
 
 class DuplicateRunError(ValueError):
-    """Raised when a run id is already in the run history."""
+    """Raised when a run id is already in one of the run logs."""
 
 
 def run_id_for(ts: dt.datetime) -> str:
@@ -45,11 +48,13 @@ def spread_for_fit(df: DataFrame, spark: SparkSession) -> DataFrame:
     """Spread training rows over the cluster's cores in a repeatable order.
 
     An ordered take leaves a sample in one partition; the forest would then
-    train on one core. Hash partitioning on the row key plus a sort inside
-    each partition keeps bootstrap draws repeatable across reruns.
+    train on one core. Hash partitioning on the row key plus a sort by every
+    column inside each partition keeps bootstrap draws repeatable across reruns:
+    rows that still tie are equal.
     """
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    return df.repartition(parts, "id", "holiday_type").sortWithinPartitions("id", "holiday_type", "draw")
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rest = sorted(set(df.columns) - {"id", "holiday_type"})
+    return df.repartition(parts, "id", "holiday_type").sortWithinPartitions("id", "holiday_type", *rest)
 
 
 @dataclass
@@ -59,6 +64,11 @@ class PreparedTraining:
     test: DataFrame
     n_train: int
     n_test: int
+    kept: DataFrame
+
+    def release(self) -> None:
+        """Free the cached rows; frames made from them are computed again when read."""
+        self.kept.unpersist()
 
 
 def prepare_sampled(spark: SparkSession, mart: DataFrame, store: TableStore, n: int = SAMPLE_SIZE,
@@ -71,17 +81,18 @@ def prepare_sampled(spark: SparkSession, mart: DataFrame, store: TableStore, n:
     split = spread_for_fit(split, spark).cache()
     sizes = split.agg(F.count_if(~F.col("is_test")).alias("tr"), F.count_if("is_test").alias("te")).first()
     return PreparedTraining(sample, split.where(~F.col("is_test")), split.where(F.col("is_test")),
-                            int(sizes["tr"]), int(sizes["te"]))
+                            int(sizes["tr"]), int(sizes["te"]), split)
 
 
 def prepare_full(spark: SparkSession, mart: DataFrame, seed: int = SEED) -> PreparedTraining:
     """Split the whole mart by per-row draw; levels and fill then come from the train side."""
     check_labels(mart)
-    split = hash_split(mart, seed=seed).withColumn("draw", F.lit(0.0)).withColumn("label", label_column())
+    used = dict.fromkeys([*ROW_KEY, *TRAINING_COLUMNS])
+    split = hash_split(mart, seed=seed).select(*used, "is_test", label_column().alias("label"))
     split = spread_for_fit(split, spark).cache()
     sizes = split.agg(F.count_if(~F.col("is_test")).alias("tr"), F.count_if("is_test").alias("te")).first()
     train = split.where(~F.col("is_test"))
-    return PreparedTraining(train, train, split.where(F.col("is_test")), int(sizes["tr"]), int(sizes["te"]))
+    return PreparedTraining(train, train, split.where(F.col("is_test")), int(sizes["tr"]), int(sizes["te"]), split)
 
 
 def fit_prepared(prep: PreparedTraining, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
@@ -101,9 +112,9 @@ class RunLog:
         self.store.ensure(IMPORTANCE_TABLE, FEATURE_IMPORTANCE)
 
     def has_run(self, run_id: str) -> bool:
-        if not self.store.exists(HISTORY_TABLE):
-            return False
-        return not self.store.read(HISTORY_TABLE).where(F.col("run_id") == run_id).isEmpty()
+        """Whether either log holds the id; a run that stopped halfway leaves importances only."""
+        return any(self.store.exists(t) and not self.store.read(t).where(F.col("run_id") == run_id).isEmpty()
+                   for t in (HISTORY_TABLE, IMPORTANCE_TABLE))
 
     def history(self) -> DataFrame:
         return self.store.read(HISTORY_TABLE)
@@ -130,37 +141,65 @@ class TrainingRun:
     predictions: DataFrame
     n_train: int
     n_test: int
+    n_excluded: int
 
 
 def train_and_log(spark: SparkSession, mart: DataFrame, store: TableStore, run_id: str | None = None,
-                  run_ts: dt.datetime | None = None, full_mart: bool = False, n: int = SAMPLE_SIZE,
-                  seed: int = SEED, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
-                  stop_after: str | None = None, undefined_labels: str = "fail") -> TrainingRun | None:
-    """Train the baseline on ``mart`` and log the run; ``None`` when the mart is empty.
-
-    ``stop_after`` ('model' or 'importances') ends the run after that write,
-    leaving the state an interrupted run leaves: no history row.
-    ``undefined_labels`` decides what happens to rows whose sales give no
-    finite log label (null, NaN or at most -1): 'fail' raises naming their
-    count; 'exclude' trains on the other rows, for jobs whose inputs may carry
-    delivered records without a sales value.
+                  run_ts: dt.datetime | None = None, **options) -> TrainingRun | None:
+    """Train the baseline on ``mart`` and log the run; ``None`` when the mart is empty or the run was stopped.
+
+    Options are those of ``train_and_log_runs``.
     """
-    if undefined_labels == "exclude":
-        s = F.col("sales")
-        mart = mart.where(s.isNotNull() & ~F.isnan(s) & (s > -1))
-    elif undefined_labels != "fail":
-        raise ValueError(f"undefined_labels must be 'fail' or 'exclude', not {undefined_labels!r}")
-    if mart.isEmpty():
-        return None
     ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    run_id = run_id or run_id_for(ts)
+    runs = train_and_log_runs(spark, mart, store, [(run_id or run_id_for(ts), ts)], **options)
+    return runs[0] if runs else None
+
+
+def train_and_log_runs(spark: SparkSession, mart: DataFrame, store: TableStore, runs: list[tuple[str, dt.datetime]],
+                       full_mart: bool = False, n: int = SAMPLE_SIZE, seed: int = SEED, num_trees: int = NUM_TREES,
+                       max_depth: int = MAX_DEPTH, stop_after: str | None = None,
+                       missing_sales: str = "fail") -> list[TrainingRun]:
+    """Train and log one forest for each run id and start time in ``runs``.
+
+    The sample is prepared once. The forests are fitted at the same time, which
+    fills cores that a single fit leaves idle; the logs are written one run
+    after the other. ``stop_after`` ('model' or 'importances') ends each run
+    after that write, as an interruption would: no history row.
+    ``missing_sales`` decides about rows without a sales value, which delivered
+    records may lack: 'fail' raises naming their count, 'exclude' trains on the
+    other rows and reports the count in the result and the log. Other sales
+    without a finite log label always raise.
+    """
+    if missing_sales not in ("fail", "exclude"):
+        raise ValueError(f"missing_sales must be 'fail' or 'exclude', not {missing_sales!r}")
+    excluded = 0
+    if missing_sales == "exclude":
+        excluded = mart.where(F.col("sales").isNull()).count()
+        mart = mart.where(F.col("sales").isNotNull())
+        if excluded:
+            logging.getLogger(__name__).warning("%d mart rows without sales are left out of training", excluded)
+    if mart.isEmpty():
+        return []
     log = RunLog(store)
     log.ensure()
-    if log.has_run(run_id):
-        raise DuplicateRunError(f"run id {run_id} is already in the run history")
+    for place, (run_id, _) in enumerate(runs):
+        if log.has_run(run_id) or run_id in [r for r, _ in runs[:place]]:
+            raise DuplicateRunError(f"run id {run_id} is already in the run logs")
 
     prep = prepare_full(spark, mart, seed) if full_mart else prepare_sampled(spark, mart, store, n, seed)
-    fitted = fit_prepared(prep, num_trees, max_depth, seed)
+    try:
+        with ThreadPoolExecutor(len(runs)) as pool:
+            forests = list(pool.map(lambda _: fit_prepared(prep, num_trees, max_depth, seed), runs))
+        params = json.dumps({"n_estimators": num_trees, "max_depth": max_depth, "n_jobs": -1, "random_state": seed})
+        done = [_score_and_log(spark, store, log, prep, fitted, run_id, ts, params, stop_after, excluded)
+                for fitted, (run_id, ts) in zip(forests, runs)]
+    finally:
+        prep.release()
+    return [run for run in done if run]
+
+
+def _score_and_log(spark: SparkSession, store: TableStore, log: RunLog, prep: PreparedTraining, fitted: FittedForest,
+                   run_id: str, ts: dt.datetime, params: str, stop_after: str | None, excluded: int) -> TrainingRun | None:
     preds = fitted.predict(prep.test).select("id", "holiday_type", "label", "prediction")
     store.overwrite(residuals(preds, keys=["id", "holiday_type"]), RESIDUALS_TABLE)
     scores = regression_metrics(preds).first()
@@ -172,10 +211,7 @@ def train_and_log(spark: SparkSession, mart: DataFrame, store: TableStore, run_i
     if stop_after == "importances":
         return None
     row = spark.createDataFrame(
-        [(run_id, ts.replace(tzinfo=None) if ts.tzinfo is None else ts, MODEL_NAME, json.dumps(LOGGED_PARAMS),
-          prep.n_train, prep.n_test, float(scores["rmse"]), float(scores["r2"]))],
-        RUN_HISTORY,
-    )
+        [(run_id, ts, MODEL_NAME, params, prep.n_train, prep.n_test, float(scores["rmse"]), float(scores["r2"]))], RUN_HISTORY)
     log.append_history(row)
     history_row = log.history().where(F.col("run_id") == run_id)
-    return TrainingRun(run_id, history_row, fitted, preds, prep.n_train, prep.n_test)
+    return TrainingRun(run_id, history_row, fitted, preds, prep.n_train, prep.n_test, excluded)

@@ -7,7 +7,8 @@ read and write, so text survives a round trip unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMON = {
@@ -41,14 +42,22 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, strict:
     )
 
 
+def _one_line(name: str) -> Column:
+    c = F.col(name)
+    error = F.raise_error(F.lit(f"text with a line break in column {name} cannot be written as one CSV line"))
+    return F.when(c.rlike("[\r\n]"), error.cast("string")).otherwise(c).alias(name)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header, replacing the folder.
 
     Null is written as an empty field and empty text as ``""``, so both read
-    back as they were; NaN is written as ``NaN``.
+    back as they were; NaN is written as ``NaN``. A record is one line, so text
+    with a line break fails the job.
     """
     (
-        df.write.mode("overwrite")
+        df.select(*[_one_line(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema])
+        .write.mode("overwrite")
         .options(**_COMMON)
         .option("quoteAll", "false")
         .option("escapeQuotes", "true")

@@ -56,6 +56,16 @@ class TableStore:
         else:
             self.overwrite(df, table)
 
+    def replace_partitions(self, df: DataFrame, table: str) -> None:
+        """Replace the partitions of ``table`` that ``df`` has rows for and leave all others as they are."""
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "dynamic")
+        try:
+            df.select(*self.read(table).columns).write.insertInto(self.qualified(table), overwrite=True)
+        finally:
+            self.spark.conf.set(setting, before)
+
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows; an absent table is created from the frame."""
         if self.exists(table):

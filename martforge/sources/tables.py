@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.schemas import RAW_SCHEMAS
+from martforge.sources.csvio import read_typed_csv
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +49,9 @@ def load_inputs(spark: SparkSession, folder: str) -> RawInputs:
         stores=load_table(spark, folder, "stores"),
         holidays=load_table(spark, folder, "holidays_events"),
     )
+
+
+def load_csv_inputs(spark: SparkSession, sales: str, traffic: str, oil: str, stores: str, holidays: str) -> RawInputs:
+    """Read the five inputs from CSV files or folders with a header line; columns bind by position."""
+    paths = {"daily_sales": sales, "store_traffic": traffic, "oil_prices": oil, "stores": stores, "holidays_events": holidays}
+    return RawInputs(*[read_typed_csv(spark, path, RAW_SCHEMAS[name]) for name, path in paths.items()])

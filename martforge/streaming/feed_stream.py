@@ -86,9 +86,10 @@ def _process_batch(spark: SparkSession, tables: FeedStreamTables, staged: Staged
         if taken is not None:
             earlier = taken.where(F.col("batch_id") < F.lit(int(batch_id))).select("file_name").distinct()
             lines = lines.join(earlier, "file_name", "left_anti")
-        # Within one batch a name delivered twice counts once: keep the lines of its first arrival.
+        # Within one batch a name delivered twice counts once: keep its first arrival, and each line of that once.
         first = lines.groupBy("file_name").agg(F.min("received_at").alias("__first"))
-        lines = lines.join(first, "file_name").where(F.col("received_at") == F.col("__first")).drop("__first")
+        lines = lines.join(first, "file_name").where(F.col("received_at") == F.col("__first"))
+        lines = lines.groupBy("file_name", "received_at", "line_number").agg(F.min("line").alias("line"))
         lines = lines.persist()
         parsed = parse_data_lines(lines)
         _write_batch(parsed.select(*FEED_COLUMNS), tables.records, batch_id)
