@@ -9,13 +9,33 @@ total budget leaves each source near its target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.shared import durable, running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
+#: A table with a row per source of up to this size, in characters, is held by every task.
+HELD_CHARS = 4 << 20
+#: Tasks that share the documents of one source where that table is larger.
+SOURCE_PARTS = 64
+
+
+def join_sources(rows: DataFrame, sources: DataFrame, draw: Column) -> DataFrame:
+    """``rows`` with the columns of their source, which ``sources`` calls ``name``.
+
+    One source may own most rows, so they are never gathered by source alone:
+    a small table of sources goes to the rows, a large one is repeated for each
+    part of a source, and ``draw`` says which part a row is in.
+    """
+    same = F.col("source").eqNullSafe(F.col("name"))
+    chars = sources.agg(F.sum(F.coalesce(F.length("name"), F.lit(0)) + 100)).first()[0] or 0
+    if chars <= HELD_CHARS:
+        return rows.join(F.broadcast(sources), same)
+    parts = sources.withColumn("source_part", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))))
+    dealt = rows.withColumn("row_part", F.pmod(draw, F.lit(SOURCE_PARTS)).cast("int"))
+    return dealt.join(parts, same & (F.col("row_part") == F.col("source_part"))).drop("row_part", "source_part")
 
 
 def source_targets(sizes: DataFrame, budget: float, passes: int, weights: tuple[int, ...]) -> DataFrame:
@@ -63,9 +83,9 @@ def mixing_plan(docs: DataFrame, budget_share: float = 1.5, passes: int = 2, wei
     queued = running_totals(sizes.where("size > 0").groupBy("source", "draw").agg(F.sum("size").alias("size")),
                             [*order, F.col("draw")], {"sent": F.col("size")})
     starts = queued.groupBy(F.col("source").alias("name")).agg(F.min(F.col("sent") - F.col("size")).alias("start"))
-    rates = starts.join(targets, F.col("name").eqNullSafe(F.col("source"))).select("name", "start", "source_size", "target")
+    rates = durable(starts.join(targets, F.col("name").eqNullSafe(F.col("source"))).select("name", "start", "source_size", "target"))
     finish = (F.col("pass_no") * F.col("source_size") + F.col("sent") - F.col("start")) / F.col("target")
-    timed = queued.join(rates, F.col("source").eqNullSafe(F.col("name"))).withColumn(
+    timed = join_sources(queued, rates, F.col("draw")).withColumn(
         "pass_no", F.explode(F.sequence(F.lit(0), F.lit(passes - 1)))).select(
         "source", "draw", "size", "pass_no", finish.alias("finish"))
     line = running_totals(timed, [F.col("finish"), *order], {"total": F.col("size")})
@@ -94,7 +114,7 @@ def mixed_sizes(docs: DataFrame, **options) -> DataFrame:
     """
     sizes, cuts = mixing_plan(docs, **options)
     cuts = cuts.withColumnRenamed("source", "name")
-    return sizes.join(cuts, F.col("source").eqNullSafe(F.col("name"))).select(
+    return join_sources(sizes, cuts, F.col("draw")).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * times_taken(F.col("draw"), F.col("last"))).alias("taken"))
 
@@ -106,8 +126,9 @@ def mix_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     """
     _, cuts = mixing_plan(docs, seed=seed, **options)
     cuts = cuts.where("last IS NOT NULL").select(F.col("source").alias("name"), "last")
-    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
-    taken = whole.join(cuts, F.col("doc.source").eqNullSafe(F.col("name"))).where(F.col("doc.text").rlike(WORD))
-    copies = F.sequence(F.lit(1), times_taken(queue_draw(F.col("doc.doc_id"), seed), F.col("last")))
-    copies = F.when(times_taken(queue_draw(F.col("doc.doc_id"), seed), F.col("last")) > 0, copies)
+    whole = docs.where(F.col("text").rlike(WORD)).select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "source", queue_draw(F.col("doc_id"), seed).alias("draw"))
+    taken = join_sources(whole, cuts, F.col("draw"))
+    times = times_taken(F.col("draw"), F.col("last"))
+    copies = F.when(times > 0, F.sequence(F.lit(1), times))
     return taken.withColumn("copy", F.explode(copies)).select("doc.*")

@@ -1,5 +1,6 @@
 import random
 
+from martforge.llm import mixing
 from martforge.llm.mixing import mix_documents, mixed_sizes
 from tests.llm.rows import documents, sentence
 
@@ -52,6 +53,15 @@ def test_rows_of_the_mix_agree_with_the_amounts_and_with_a_rerun(spark):
     assert words == again
 
 
+def test_many_sources_give_the_same_mix(spark, monkeypatch):
+    docs = made_documents(spark)
+    held = sorted(map(tuple, mixed_sizes(docs).collect()))
+    rows = sorted(map(str, mix_documents(docs).collect()))
+    monkeypatch.setattr(mixing, "HELD_CHARS", -1)
+    assert sorted(map(tuple, mixed_sizes(docs).collect())) == held
+    assert sorted(map(str, mix_documents(docs).collect())) == rows
+
+
 def test_tables_without_words(spark):
     assert mixed_sizes(documents(spark, ["x"]).limit(0)).collect() == []
     assert [r.taken for r in mixed_sizes(documents(spark, [None, ""])).collect()] == [0, 0]
