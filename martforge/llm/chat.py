@@ -128,14 +128,17 @@ def render_conversations(events: DataFrame) -> DataFrame:
     return ordered.mapInArrow(render, f"conv_id {id_type}, part int, text string, loss array<struct<start:int,end:int>>")
 
 
-def summarize_rendered(rendered: DataFrame) -> DataFrame:
+def summarize_rendered(rendered: DataFrame, in_order: bool = False) -> DataFrame:
     """Read rendered conversations back and return counts and SHA-256 digests of what they hold.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn,
     ``loss_sha256`` the text under the loss spans, both as before escaping.
+    ``in_order`` says that ``rendered`` comes straight from ``render_conversations``,
+    which returns the parts of a conversation one after the other; parts that
+    were stored in between are gathered and sorted again.
     """
     id_type = rendered.schema["conv_id"].dataType.simpleString()
-    ordered = rendered.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    ordered = rendered if in_order else rendered.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
     def read(batches):

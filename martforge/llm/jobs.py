@@ -66,7 +66,7 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Render conversations and describe them as read back from the rendered text."""
-    return chat.summarize_rendered(chat.render_conversations(chat.message_events(conversations)))
+    return chat.summarize_rendered(chat.render_conversations(chat.message_events(conversations)), in_order=True)
 
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ def test_round_trip(spark):
     table = spark.createDataFrame([(*t, "x", 1) for t in TURNS], "conv_id bigint, turn int, role string, text string, part string, loss int")
     rendered = chat.render_conversations(chat.message_events(table.repartition(4)))
     found = {r.conv_id: r for r in chat.summarize_rendered(rendered).collect()}
+    assert {r.conv_id: r for r in chat.summarize_rendered(rendered, in_order=True).collect()} == found
     chars = {r.conv_id: len(r.text) for r in rendered.collect()}
     for conv in {t[0] for t in TURNS}:
         turns = sorted((t for t in TURNS if t[0] == conv), key=lambda t: t[1])
@@ -32,8 +33,9 @@ def test_long_conversations_come_in_parts(spark, monkeypatch):
                                    F.repeat(F.lit("word "), 20000).alias("text"))
     rendered = chat.render_conversations(chat.message_events(table))
     assert rendered.count() > 1
-    row = chat.summarize_rendered(rendered).first()
-    assert (row.n_turns, row.loss_chars) == (40, 40 * 100_000)
+    for in_order in (False, True):
+        row, = chat.summarize_rendered(rendered, in_order).collect()
+        assert (row.n_turns, row.loss_chars) == (40, 40 * 100_000)
 
 
 def test_events_are_folded(spark):
