@@ -6,8 +6,8 @@ difference of their losses says which corpus the word is more typical of.
 
 Documents are counted in blocks. A block sends its distinct words and word
 pairs, as hashes with their counts, to the tasks that add them up over the
-whole corpus, and gets the totals back. So the models are never in one place,
-and a very frequent word travels once per block.
+whole corpus, and gets back how often each occurs in other blocks. So the models are
+never in one place, and a very frequent word travels once per block.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,25 @@ WORD_PRIOR = 0.5
 PAIR_PRIOR = 2.0
 
 
+def pack_wide(values: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers, all lowest bytes first: the highest ones are mostly zero and take no room."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpack_wide(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def pack_hashes(hashes: np.ndarray) -> bytes:
+    """Compressed hashes in rising order, as the steps between them."""
+    return pack_wide(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def unpack_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack_wide(data), dtype=np.uint64)
+
+
 def _cut(batches):
     """Blocks of documents: word codes, and the hash of each distinct word. Code 0 stands for the start of a text."""
     number = TaskContext.get().partitionId() << 32
@@ -85,8 +105,8 @@ class Grams:
         self.hashes = np.concatenate([hashes & ~np.uint64(1), mixed | np.uint64(1)])
         self.target = np.zeros(len(self.lengths), dtype=bool)
         self.target[row["target"] or []] = True
-        share = (self.hashes >> np.uint64(20)) % np.uint64(shares)
-        self.order = np.argsort(share, kind="stable")
+        share = (self.hashes >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)
+        self.order = np.argsort(self.hashes, kind="stable")
         self.ends = np.cumsum(np.bincount(share.astype(np.int64), minlength=shares))
 
     def counts(self, docs: np.ndarray) -> np.ndarray:
@@ -104,30 +124,35 @@ def _send(shares: int):
                 grams = Grams(row, shares)
                 every = grams.counts(np.ones(len(grams.lengths), dtype=bool))
                 target = grams.counts(grams.target)
-                parts = [o for o in np.split(grams.order, grams.ends[:-1])]
-                n = [len(grams.words), int(grams.lengths[grams.target].sum())]
+                parts = np.split(grams.order, grams.ends[:-1])
+                target_words = int(grams.lengths[grams.target].sum())
                 yield pa.record_batch([
                     pa.array([row["block"]] * shares, pa.int64()), pa.array(range(shares), pa.int32()),
-                    pa.array([grams.hashes[p].tobytes() for p in parts], pa.binary()),
-                    pa.array([pack(every[p]) for p in parts], pa.binary()), pa.array([pack(target[p]) for p in parts], pa.binary()),
-                    pa.array([n[0]] + [0] * (shares - 1), pa.int64()), pa.array([n[1]] + [0] * (shares - 1), pa.int64()),
+                    pa.array([pack_hashes(grams.hashes[p]) for p in parts], pa.binary()),
+                    *[pa.array([pack_wide(counts[p]) for p in parts], pa.binary()) for counts in (every, target)],
+                    pa.array([len(grams.words)] * shares, pa.int64()), pa.array([target_words] * shares, pa.int64()),
                 ], ["block", "share", "hashes", "every", "target", "all_words", "target_words"])
 
     return send
 
 
 def _add_up(group):
-    """Totals over all blocks of the words and pairs in one share, in each block's own order."""
+    """Add up the words and pairs in one share, and tell each block what the others hold of its own, in its order.
+
+    Every block has a row in every share, so each share knows the size of the
+    corpus, and a block learns the whole vocabulary from the parts it gets back.
+    """
     rows = group.to_pylist()
-    hashes = [np.frombuffer(r["hashes"], dtype=np.uint64) for r in rows]
+    hashes = [unpack_hashes(r["hashes"]) for r in rows]
     distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
-    totals = [np.bincount(place, weights=np.concatenate([unpack(r[c]) for r in rows]), minlength=len(distinct)).astype(np.int64)
-              for c in ("every", "target")]
     cuts = np.cumsum([len(h) for h in hashes])[:-1]
-    every, target = ([pack(t[p]) for p in np.split(place, cuts)] for t in totals)
-    new_words = int((distinct & np.uint64(1) == 0).sum())
-    return pa.table([group.column("block"), group.column("share"), pa.array(every, pa.binary()), pa.array(target, pa.binary()),
-                     group.column("all_words"), group.column("target_words"), pa.array([new_words] + [0] * (len(rows) - 1), pa.int64())],
+    elsewhere = []
+    for name in ("every", "target"):
+        own = np.concatenate([unpack_wide(r[name]) for r in rows]).astype(np.int64)
+        totals = np.bincount(place, weights=own, minlength=len(distinct)).astype(np.int64)
+        elsewhere.append(pa.array([pack_wide(n) for n in np.split(totals[place] - own, cuts)], pa.binary()))
+    sizes = [sum(r["all_words"] for r in rows), sum(r["target_words"] for r in rows), int((distinct & np.uint64(1) == 0).sum())]
+    return pa.table([group.column("block"), group.column("share"), *elsewhere, *[pa.array([n] * len(rows), pa.int64()) for n in sizes]],
                     ["block", "share", "every", "target", "all_words", "target_words", "vocabulary"])
 
 
@@ -159,19 +184,19 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
 
     sent = marked.mapInArrow(_send(shares), "block bigint, share int, hashes binary, every binary, target binary, "
                                             "all_words bigint, target_words bigint")
-    totals = durable(sent.groupBy("share").applyInArrow(
-        _add_up, "block bigint, share int, every binary, target binary, all_words bigint, target_words bigint, vocabulary bigint"))
-    all_words, target_words, vocabulary = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in (
-        "all_words", "target_words", "vocabulary")]).first()
+    totals = sent.groupBy("share").applyInArrow(
+        _add_up, "block bigint, share int, every binary, target binary, all_words bigint, target_words bigint, vocabulary bigint")
 
     def score(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 grams, parts = Grams(row, shares), sorted(row["parts"], key=lambda p: p["share"])
-                losses = []
-                for name, words, own in (("target", target_words, np.repeat(grams.target, grams.lengths)), ("every", all_words, 1)):
+                vocabulary, losses = sum(p["vocabulary"] for p in parts), []
+                for name, size, docs_in in (("target", "target_words", grams.target), ("every", "all_words", np.ones_like(grams.target))):
+                    words, own = parts[0][size], np.repeat(docs_in, grams.lengths)
                     counts = np.empty(len(grams.hashes))
-                    counts[grams.order] = np.concatenate([unpack(p[name]) for p in parts])
+                    counts[grams.order] = np.concatenate([unpack_wide(p[name]) for p in parts])
+                    counts += grams.counts(docs_in)
                     each = word_losses(counts[grams.words] - own, counts[grams.previous] - own,
                                        counts[grams.vocabulary + grams.pair] - own, words, vocabulary)
                     sums = np.concatenate([[0], np.cumsum(each)])
@@ -183,6 +208,7 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
                     *[pa.array(x, mask=empty) for x in (target, background, target - background)]],
                     ["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
-    returned = totals.groupBy("block").agg(F.collect_list(F.struct("share", "every", "target")).alias("parts"))
+    returned = totals.groupBy("block").agg(F.collect_list(F.struct(
+        "share", "every", "target", "all_words", "target_words", "vocabulary")).alias("parts"))
     return marked.join(returned, "block").mapInArrow(
         score, f"doc_id {id_type}, n_words bigint, target_loss double, background_loss double, score double")
