@@ -210,5 +210,6 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
 
     returned = totals.groupBy("block").agg(F.collect_list(F.struct(
         "share", "every", "target", "all_words", "target_words", "vocabulary")).alias("parts"))
-    return marked.join(returned, "block").mapInArrow(
+    # Left joins alone, so that both uses of the marked blocks can share one shuffle of them.
+    return marked.join(returned, "block", "left").mapInArrow(
         score, f"doc_id {id_type}, n_words bigint, target_loss double, background_loss double, score double")
