@@ -1,7 +1,9 @@
 """Repeatable sampling and train/test splits.
 
-Every row gets a seeded uniform draw from its (id, holiday_type), so results
-do not depend on partitioning and reruns repeat. The fixed-size sample keeps
+Every row gets a seeded uniform draw from its own values, so results do not
+depend on partitioning and reruns repeat. In the sample, rows that are equal in
+every column are numbered, so each copy has a draw of its own; the whole-table
+split draws by (id, holiday_type) alone and keeps copies on one side. The fixed-size sample keeps
 the m rows with the smallest draws: a threshold on the draw first cuts the
 mart down to slightly more than m rows in a distributed filter, so the final
 ordered take only ever sees about m rows, however large the mart is.
@@ -21,14 +23,25 @@ SAMPLE_SIZE = 80000
 TEST_FRACTION = 0.2
 SEED = 42
 ROW_KEY = ["id", "holiday_type"]
+#: Copies of a row that are made from one counted row at once.
+COPIES_AT_ONCE = 1 << 16
 
 
-def sample_draw(seed: int = SEED) -> F.Column:
-    return uniform_draw(seed, "sample", *ROW_KEY)
+def split_draw(seed: int = SEED, *more: str) -> F.Column:
+    return uniform_draw(seed, "split", *ROW_KEY, *more)
 
 
-def split_draw(seed: int = SEED) -> F.Column:
-    return uniform_draw(seed, "split", *ROW_KEY)
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``occurrence``, a number that tells rows apart that are equal in every column.
+
+    Equal rows are counted before the shuffle and spread out again after it, a
+    bounded number at a time.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    first = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__copies"), F.lit(COPIES_AT_ONCE).cast("bigint")))
+    last = F.least(F.col("__copies"), F.col("__first") + COPIES_AT_ONCE - 1)
+    return counted.withColumn("__first", first).select(
+        *rows.columns, F.explode(F.sequence(F.col("__first"), last)).alias("occurrence"))
 
 
 def training_sample(mart: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
@@ -39,7 +52,7 @@ def training_sample(mart: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) ->
     pass it (one pass in practice), then the m smallest draws are kept.
     """
     cols = [*ROW_KEY, *[c for c in TRAINING_COLUMNS]]
-    drawn = mart.select(*cols, sample_draw(seed).alias("draw"))
+    drawn = numbered_copies(mart.select(*cols)).select(*cols, uniform_draw(seed, "sample", *cols, "occurrence").alias("draw"))
     total = mart.count()
     m = min(int(n), total)
     if m == total:
@@ -57,12 +70,12 @@ def training_sample(mart: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) ->
 def holdout_split(sample: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
     """Mark exactly ``ceil(test_fraction * m)`` sample rows as test, chosen uniformly.
 
-    Rows are ranked by a second seeded draw; the ranking runs over the bounded
+    Rows are ranked by a second seeded draw, made from their key and first draw; the ranking runs over the bounded
     sample (at most the sample size), never over a whole table.
     """
     m = sample.count()
     k = math.ceil(test_fraction * m)
-    order = [split_draw(seed).asc(), F.col("draw").asc(), *[F.col(c).asc_nulls_first() for c in sample.columns if c != "draw"]]
+    order = [split_draw(seed, "draw").asc(), F.col("draw").asc(), *[F.col(c).asc_nulls_first() for c in sample.columns if c != "draw"]]
     ranked = sample.withColumn("__rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.withColumn("is_test", F.col("__rank") <= F.lit(k)).drop("__rank")
 

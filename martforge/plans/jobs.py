@@ -212,10 +212,11 @@ def upsert_sales_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = TableStore.fresh(spark)
     lines = _feed_lines(spark, sf_dir)
     store.overwrite(feed.quarantine(lines), refresh.QUARANTINE_TABLE)
-    store.overwrite(feed.upsert(_staged(spark, sf_dir).sales, lines), refresh.MERGED_TABLE)
-    out = store.read(refresh.MERGED_TABLE)
-    store.overwrite(out.select(*feed.FEED_COLUMNS), refresh.STAGING_TABLES["sales"])
-    return out
+    store.overwrite(feed.feed_winners(lines), refresh.WINNERS_TABLE)
+    winners = store.read(refresh.WINNERS_TABLE)
+    merged = feed.merge_winners(_staged(spark, sf_dir).sales, winners)
+    store.overwrite(merged.select(*feed.FEED_COLUMNS), refresh.STAGING_TABLES["sales"])
+    return feed.mark_source(store.read(refresh.STAGING_TABLES["sales"]), winners)
 
 
 def refresh_mart_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -406,12 +407,12 @@ def staging_database_roundtrip(spark: SparkSession, sf_dir: str, url: str | None
     return jdbc.restore_column_types(back, staged)
 
 
-def publish_mart_database(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:
-    """Replace the rows of the mart table over JDBC, keeping its definition, and read it back."""
+def publish_mart_database(spark: SparkSession, sf_dir: str, url: str | None = None, partitions: int = 4) -> DataFrame:
+    """Replace the rows of the mart table over JDBC, keeping its definition, and read it back in id ranges."""
     url = url or _embedded_database_url()
     mart = _mart(spark, sf_dir)
     jdbc.write_replacing_rows(mart, url, "sales_features_mart")
-    back = jdbc.read_table(spark, url, "sales_features_mart")
+    back = jdbc.read_table_in_ranges(spark, url, "sales_features_mart", "id", partitions)
     return jdbc.restore_column_types(back, mart)
 
 

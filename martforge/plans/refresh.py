@@ -29,6 +29,7 @@ STAGING_TABLES = {
 }
 MART_TABLE = "sales_features_mart"
 QUARANTINE_TABLE = "feed_quarantine"
+WINNERS_TABLE = "feed_winners"
 MERGED_TABLE = "train_staging_merged"
 REFRESHED_TABLE = "sales_features_mart_refreshed"
 STEPS = ("staging", "mart", "model", "importances")

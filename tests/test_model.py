@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martforge.operators.encoding import DesignSpec, InvalidLabelError, category_levels, design_matrix, dummy_features
+from martforge.operators.feed import FEED_COLUMNS, quarantine, upsert
 from martforge.operators.metrics import regression_metrics, residuals
 from martforge.operators.ranking import audit_run_logs, top_k_features
 from martforge.operators.sampling import hash_split, holdout_split, split_sizes, training_sample
@@ -15,7 +16,7 @@ from martforge.plans.refresh import MART_TABLE, STAGING_TABLES, full_refresh, st
 from martforge.plans.training import DuplicateRunError, RunLog, model_path, train_and_log
 from martforge.operators.mart import build_mart
 from martforge.sources.store import TableStore
-from martforge.sources.tables import load_inputs
+from martforge.sources.tables import load_inputs, load_table
 from tests.compare import assert_same_rows
 
 SMALL = {"num_trees": 5, "max_depth": 5}
@@ -78,6 +79,25 @@ def test_sample_and_split_sizes(spark, mart):
     assert abs(h.n_test - 0.2 * total) <= 4 * math.sqrt(0.16 * total) + 1 + total * 0.01
 
 
+def test_copies_of_a_row_are_drawn_one_by_one(spark, mart):
+    others = mart.dropDuplicates(["id"]).orderBy("id").limit(1001).cache()
+    first = others.agg(F.min("id")).first()[0]
+    copies = others.where(F.col("id") == first).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1000)))).drop("copy")
+    sample = training_sample(copies.unionByName(others.where(F.col("id") != first)), n=1000).cache()
+    drawn = sample.where(F.col("id") == first).count()
+    assert sample.count() == 1000 and 400 < drawn < 600
+    held_out = holdout_split(sample).where(F.col("is_test") & (F.col("id") == first)).count()
+    assert 0.1 * drawn < held_out < 0.3 * drawn
+
+
+def test_full_mart_training_and_scoring(spark, mart):
+    store = TableStore.fresh(spark, "t")
+    run = train_and_log(spark, mart, store, full_mart=True, **SMALL)
+    assert run.n_train + run.n_test == mart.count() and run.predictions.count() == run.n_test
+    scored = predict_with(load_model(model_path(store, run.run_id)), mart)
+    assert scored.where(F.col("prediction").isNotNull() & ~F.isnan("prediction")).count() == mart.count()
+
+
 def test_median_within_rank_error(spark, mart):
     row = training_median(mart).first()
     prices = sorted(r.oil_price for r in mart.where("oil_price IS NOT NULL").select("oil_price").collect())
@@ -115,6 +135,18 @@ def test_empty_mart_skips_training(spark, mart):
     assert not store.exists("model_run_history")
 
 
+def test_full_refresh_with_deliveries(spark, data_dir):
+    raw, lines = load_inputs(spark, f"{data_dir}/sf0.001"), load_table(spark, f"{data_dir}/sf0.001", "sales_feed_lines")
+    # Made up for the test: a line with too few fields.
+    short = lines.limit(1).select("file_name", "received_at", F.lit(1_000_000).alias("line_number"), F.lit("1,2023-01-02").alias("line"))
+    lines = lines.unionByName(short)
+    staged, store = staged_frames(raw), TableStore.fresh(spark, "t")
+    out = {r.table_name: r.rows for r in full_refresh(spark, raw, store, feed_lines=lines, n=500, **SMALL).collect()}
+    assert out[MART_TABLE] == build_mart(staged.with_sales(upsert(staged.sales, lines).select(*FEED_COLUMNS))).count()
+    assert out["feed_quarantine"] == quarantine(lines).count() > 0
+    assert out["model_run_history"] == 1
+
+
 def test_full_refresh_and_resume(spark, data_dir):
     raw = load_inputs(spark, f"{data_dir}/sf0.001")
     expected_mart = build_mart(staged_frames(raw)).count()

@@ -45,8 +45,8 @@ def test_mart_publish_replaces_rows(spark, staged):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     jdbc.write_replacing_rows(mart, url, "sales_features_mart")
     jdbc.write_replacing_rows(mart, url, "sales_features_mart")
-    back = jdbc.restore_column_types(jdbc.read_table(spark, url, "sales_features_mart"), mart)
-    assert back.count() == mart.count()
+    back = jdbc.restore_column_types(jdbc.read_table_in_ranges(spark, url, "sales_features_mart", "id", 3), mart)
+    assert_same_rows(back.collect(), mart.collect(), "published mart")
     store = TableStore.fresh(spark, "t")
     store.replace_rows(mart, "m")
     store.replace_rows(mart, "m")
