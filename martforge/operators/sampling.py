@@ -4,9 +4,10 @@ Every row gets a seeded uniform draw from its own values, so results do not
 depend on partitioning and reruns repeat. In the sample, rows that are equal in
 every column are numbered, so each copy has a draw of its own; the whole-table
 split draws by (id, holiday_type) alone and keeps copies on one side. The fixed-size sample keeps
-the m rows with the smallest draws: a threshold on the draw first cuts the
-mart down to slightly more than m rows in a distributed filter, so the final
-ordered take only ever sees about m rows, however large the mart is.
+the m rows with the smallest draws. Which ones these are is settled on two
+hashes per row alone: equal rows are counted by them, a threshold on the draw
+leaves slightly more than m candidates, and only then are the chosen rows
+themselves looked up in the mart, which is never shuffled as a whole.
 """
 
 from __future__ import annotations
@@ -25,12 +26,20 @@ SEED = 42
 ROW_KEY = ["id", "holiday_type"]
 #: Copies of a row that are made from one counted row at once.
 COPIES_AT_ONCE = 1 << 16
+#: Sample size up to which its draws (some 50 bytes a row) are sent to every task.
+BROADCAST_ROWS = 1_000_000
 
 
 def split_draw(seed: int = SEED, *more: str) -> F.Column:
     return uniform_draw(seed, "split", *ROW_KEY, *more)
 
 
+def row_hashes(columns: list[str]) -> list[F.Column]:
+    """Two 64-bit hashes ``h1`` and ``h2`` of a row's values and of where it has nulls, which hashing skips."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return [F.xxhash64(F.lit(salt), nulls, *columns).alias(f"h{salt}") for salt in (1, 2)]
+
+
 def numbered_copies(rows: DataFrame) -> DataFrame:
     """``rows`` with ``occurrence``, a number that tells rows apart that are equal in every column.
 
@@ -47,24 +56,28 @@ def numbered_copies(rows: DataFrame) -> DataFrame:
 def training_sample(mart: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """``min(n, rows)`` mart rows drawn uniformly without replacement.
 
-    Returns the row key, the draw and the label and ten predictors. The
-    mart is counted once; the draw threshold is widened until at least m rows
-    pass it (one pass in practice), then the m smallest draws are kept.
+    Returns the row key, the draw and the label and ten predictors. The mart is
+    read three times: to count it, to draw by the hashes of its rows, and to
+    look up the rows drawn. Only these are shuffled, and equal ones once. The
+    draws, at most ``n`` small rows, stay cached.
     """
-    cols = [*ROW_KEY, *[c for c in TRAINING_COLUMNS]]
-    drawn = numbered_copies(mart.select(*cols)).select(*cols, uniform_draw(seed, "sample", *cols, "occurrence").alias("draw"))
+    cols = [*ROW_KEY, *TRAINING_COLUMNS]
     total = mart.count()
     m = min(int(n), total)
-    if m == total:
-        return drawn
-    threshold = min(1.0, (m + 6.0 * math.sqrt(m) + 16.0) / total)
+    drawn = numbered_copies(mart.select(*row_hashes(cols))).select(
+        "h1", "h2", uniform_draw(seed, "sample", "h1", "h2", "occurrence").alias("draw"))
+    threshold = (m + 6.0 * math.sqrt(m) + 16.0) / max(total, 1)
     while True:
-        cut = drawn.where(F.col("draw") < F.lit(threshold))
-        if threshold >= 1.0 or cut.count() >= m:
+        chosen = drawn.where(F.col("draw") < F.lit(threshold)).orderBy("draw", "h1", "h2").limit(m).cache()
+        if threshold >= 1.0 or chosen.count() == m:
             break
-        threshold = min(1.0, threshold * 1.5)
-    tie_break = [F.col(c).asc_nulls_first() for c in cols]
-    return cut.orderBy(F.col("draw").asc(), *tie_break).limit(m)
+        chosen.unpersist()
+        threshold *= 1.5
+    draws = chosen.groupBy("h1", "h2").agg(F.collect_list("draw").alias("draws"))
+    if m <= BROADCAST_ROWS:
+        draws = F.broadcast(draws)
+    found = mart.select(*cols, *row_hashes(cols)).join(draws.select("h1", "h2"), ["h1", "h2"], "left_semi").distinct()
+    return found.join(draws, ["h1", "h2"]).select(*cols, F.explode("draws").alias("draw"))
 
 
 def holdout_split(sample: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:

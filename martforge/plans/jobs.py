@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.functions.spread import rebalanced
 from martforge.operators import feed, normalize, reports
 from martforge.operators.encoding import (
     DesignSpec, category_levels, check_labels, design_matrix as build_design, dummy_features, label_column,
@@ -26,9 +28,10 @@ from martforge.operators.metrics import regression_metrics as score, residuals a
 from martforge.operators.sampling import hash_split, holdout_split, split_sizes, training_sample as draw_sample
 from martforge.plans import refresh
 from martforge.plans.model import load_model, predict_with, save_model, training_median
-from martforge.plans.training import RunLog, fit_prepared, model_path, prepare_sampled, train_and_log, train_and_log_runs
+from martforge.plans.training import IMPORTANCE_TABLE, RunLog, fit_prepared, model_path, prepare_sampled, train_and_log, train_and_log_runs
 from martforge.schemas import MART_COLUMNS, STAGED_SALES, TRAINING_COLUMNS
 from martforge.sources import csvio, jdbc
+from martforge.sources.database import DatabaseStore
 from martforge.sources.store import TableStore
 from martforge.sources.tables import load_inputs, load_table
 
@@ -137,8 +140,7 @@ def mart_partitioned_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the mart as a folder partitioned by year and month and read the whole folder back."""
     store = TableStore.fresh(spark)
     path = f"{store.location}/mart_by_month"
-    spread = _mart(spark, sf_dir).repartition("year", "month", F.pmod("id", F.lit(8)))
-    spread.write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    rebalanced(_mart(spark, sf_dir), "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path)
     return spark.read.parquet(path).select(*MART_COLUMNS)
 
 
@@ -223,7 +225,7 @@ def refresh_mart_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the mart, then rebuild only the dates touched by the merged deliveries."""
     store = TableStore.fresh(spark)
     staged = _staged(spark, sf_dir)
-    store.overwrite(build_mart(staged).repartition("year", "month", F.pmod("id", F.lit(8))), refresh.MART_TABLE, ["year", "month"])
+    store.overwrite(build_mart(staged), refresh.MART_TABLE, ["year", "month"])
     refresh.refresh_mart_dates(store, staged, _feed_lines(spark, sf_dir))
     return store.read(refresh.MART_TABLE).select(*MART_COLUMNS)
 
@@ -293,39 +295,41 @@ def residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read("residuals")
 
 
+@contextmanager
 def _fitted(spark: SparkSession, sf_dir: str):
+    """A store, the prepared sample and the baseline forest; the sample is freed on leaving."""
     store = TableStore.fresh(spark)
     prep = prepare_sampled(spark, _mart_table(spark, sf_dir, store), store)
-    return store, prep, fit_prepared(prep)
+    try:
+        yield store, prep, fit_prepared(prep)
+    finally:
+        prep.release()
 
 
 def forest_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    store, prep, fitted = _fitted(spark, sf_dir)
-    store.overwrite(fitted.predict(prep.test).select("label", "prediction"), "forest_predictions")
+    with _fitted(spark, sf_dir) as (store, prep, fitted):
+        store.overwrite(fitted.predict(prep.test).select("label", "prediction"), "forest_predictions")
     return store.read("forest_predictions")
 
 
 def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    _, _, fitted = _fitted(spark, sf_dir)
-    return fitted.importances(spark)
+    with _fitted(spark, sf_dir) as (_, _, fitted):
+        return fitted.importances(spark)
 
 
 def top_features(spark: SparkSession, sf_dir: str, k: int = 30) -> DataFrame:
-    _, _, fitted = _fitted(spark, sf_dir)
-    return top_k_features(fitted.importances(spark), k)
+    return top_k_features(feature_importance(spark, sf_dir), k)
 
 
 def save_and_reload_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save the fitted pipeline under a run id, reload it, and score the test rows with both."""
-    store, prep, fitted = _fitted(spark, sf_dir)
-    path = model_path(store, "rf_" + uuid.uuid4().hex[:8])
-    save_model(fitted, path)
-    reloaded = load_model(path)
     inputs = [c for c in TRAINING_COLUMNS if c != "sales"]
-    test = prep.test.select("label", *inputs)
-    before = fitted.model.transform(test).select("label", *inputs, F.col("prediction").alias("prediction_before"))
-    both = predict_with(reloaded, before).withColumnRenamed("prediction", "prediction_after")
-    store.overwrite(both.select("label", "prediction_before", "prediction_after"), "reload_check")
+    with _fitted(spark, sf_dir) as (store, prep, fitted):
+        path = model_path(store, "rf_" + uuid.uuid4().hex[:8])
+        save_model(fitted, path)
+        before = fitted.predict(prep.test.select("label", *inputs)).withColumnRenamed("prediction", "prediction_before")
+        both = predict_with(load_model(path), before).withColumnRenamed("prediction", "prediction_after")
+        store.overwrite(both.select("label", "prediction_before", "prediction_after"), "reload_check")
     return store.read("reload_check")
 
 
@@ -372,8 +376,9 @@ def score_full_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = TableStore.fresh(spark)
     mart = _mart_table(spark, sf_dir, store)
     run = train_and_log(spark, mart, store)
-    model = load_model(model_path(store, run.run_id))
-    scored = predict_with(model, mart)
+    if run is None:
+        return mart.select("id", "holiday_type", F.lit(0.0).alias("prediction"), F.lit(0.0).alias("predicted_sales"))
+    scored = predict_with(load_model(model_path(store, run.run_id)), mart)
     return scored.select("id", "holiday_type", "prediction", F.expm1("prediction").alias("predicted_sales"))
 
 
@@ -398,6 +403,13 @@ def resume_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- databases ------------------------------------------------------------------------
 
+def full_refresh_database(spark: SparkSession, sf_dir: str, url: str | None = None, schema: str = "APP") -> DataFrame:
+    """The daily job with all of its tables in one schema of a database; models go to a folder of the warehouse."""
+    store = DatabaseStore(spark, url or _embedded_database_url(), schema, TableStore.fresh(spark).location)
+    tables = refresh.full_refresh(spark, load_inputs(spark, sf_dir), store)
+    return tables.where(F.col("table_name") != IMPORTANCE_TABLE)
+
+
 def staging_database_roundtrip(spark: SparkSession, sf_dir: str, url: str | None = None, partitions: int = 4) -> DataFrame:
     """Write the staged sales over JDBC (drop and recreate), then read them back in id ranges."""
     url = url or _embedded_database_url()

@@ -1,27 +1,36 @@
 """The random-forest baseline as a saved MLlib pipeline.
 
-The pipeline holds everything scoring needs: a ``SQLTransformer`` with the
-training median for null prices and one indicator expression per kept level
-(unseen levels score all zeros), a ``VectorAssembler`` in feature order, and
-the forest. Internal column names are safe identifiers; the reported names
-follow the encoding rules.
+The forest is fitted as several smaller ones side by side. Deep trees make
+fitting a matter of summing split statistics for very many nodes, and every
+partition of rows sends its own copy of them, so more partitions do not help;
+more forests at once do. The saved pipeline holds everything scoring needs: a
+``SQLTransformer`` with the training median for null prices and one indicator
+expression per kept level (unseen levels score all zeros), a
+``VectorAssembler`` in feature order, the forests, and the mean over all trees.
+Internal column names are safe identifiers; the reported names follow the
+encoding rules.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.functions.spread import fill_cores
 from martforge.operators.encoding import DesignSpec, category_levels
 
 NUM_TREES = 200
 MAX_DEPTH = 16
 SEED = 42
+#: Forests that the trees are shared out to.
+FORESTS = 8
 MODEL_NAME = "RandomForestRegressor"
 MEDIAN_RELATIVE_ERROR = 0.001
 
@@ -51,40 +60,37 @@ def _memory_mb(text: str) -> int:
     return int(int(text) / (1024 * 1024))
 
 
-def aggregation_memory_mb(spark: SparkSession) -> int:
-    """Memory for the forest's per-pass split statistics: a quarter of an executor, within [256, 4096] MB.
+def aggregation_memory_mb(spark: SparkSession, fits_at_once: int) -> int:
+    """Memory for one fit's split statistics: a quarter of an executor, shared by the fits, within [256, 4096] MB.
 
     More memory lets one pass over the data grow more tree nodes, which cuts
     the number of passes for deep trees.
     """
     conf = spark.sparkContext.getConf()
     mem = conf.get("spark.executor.memory", None) or conf.get("spark.driver.memory", "1g")
-    return max(256, min(4096, _memory_mb(mem) // 4))
+    return max(256, min(4096, _memory_mb(mem) // 4 // fits_at_once))
 
 
-def build_pipeline(spec: DesignSpec, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED,
-                   memory_mb: int = 256) -> Pipeline:
+def encoding_stages(spec: DesignSpec) -> list:
+    """Stages that turn raw predictor columns into the ``features`` vector."""
     cols = [feature_names_column(i) for i in range(spec.size)]
     select = ", ".join(f"{e} AS {n}" for e, n in zip(spec.expressions, cols))
     encode = SQLTransformer(statement=f"SELECT *, {select} FROM __THIS__")
-    assemble = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="error")
-    forest = RandomForestRegressor(
-        featuresCol="features",
-        labelCol="label",
-        predictionCol="prediction",
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        featureSubsetStrategy="all",
-        subsamplingRate=1.0,
-        bootstrap=True,
-        seed=seed,
-        maxBins=32,
-        minInstancesPerNode=1,
-        maxMemoryInMB=memory_mb,
-        cacheNodeIds=True,
-        checkpointInterval=10,
-    )
-    return Pipeline(stages=[encode, assemble, forest])
+    return [encode, VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="error")]
+
+
+def forest_sizes(num_trees: int) -> list[int]:
+    """Trees of each forest; their number does not depend on the cluster, so reruns agree anywhere."""
+    groups = min(FORESTS, num_trees)
+    return [num_trees // groups + (i < num_trees % groups) for i in range(groups)]
+
+
+def mean_of_forests(sizes: list[int], spec: DesignSpec) -> SQLTransformer:
+    """Stage that averages all trees into ``prediction`` and drops the columns that scoring added on the way."""
+    parts = [f"part{i}" for i in range(len(sizes))]
+    total = " + ".join(f"{n}D * {p}" for n, p in zip(sizes, parts))
+    added = ", ".join(["features", *parts, *[feature_names_column(i) for i in range(spec.size)]])
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({added}), ({total}) / {sum(sizes)}D AS prediction FROM __THIS__")
 
 
 @dataclass
@@ -92,16 +98,21 @@ class FittedForest:
     model: PipelineModel
     spec: DesignSpec
 
+    @property
+    def forests(self) -> list[RandomForestRegressionModel]:
+        return [stage for stage in self.model.stages if isinstance(stage, RandomForestRegressionModel)]
+
     def predict(self, df: DataFrame) -> DataFrame:
-        """Append the log-scale prediction; internal feature columns are dropped again."""
-        out = self.model.transform(df)
-        return out.drop("features", *[feature_names_column(i) for i in range(self.spec.size)])
+        """Append the log-scale prediction."""
+        return self.model.transform(fill_cores(df))
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """One row per feature in design order: feature and impurity-based importance."""
-        weights = self.model.stages[-1].featureImportances.toArray().tolist()
-        if len(weights) < self.spec.size:
-            weights += [0.0] * (self.spec.size - len(weights))
+        """One row per feature in design order: feature and its share of the trees' impurity decrease."""
+        weights = np.zeros(self.spec.size)
+        for forest in self.forests:
+            found = forest.featureImportances.toArray()
+            weights[:len(found)] += forest.getNumTrees * found
+        weights /= weights.sum() or 1.0
         rows = [(n, float(w)) for n, w in zip(self.spec.names, weights)]
         return spark.createDataFrame(rows, "feature string, importance double")
 
@@ -115,10 +126,38 @@ def design_spec(sample: DataFrame, train: DataFrame) -> DesignSpec:
 
 def fit_forest(train: DataFrame, spec: DesignSpec, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
                seed: int = SEED) -> FittedForest:
-    """Fit the pipeline on rows carrying ``label`` and the raw predictor columns."""
-    memory_mb = aggregation_memory_mb(train.sparkSession)
-    model = build_pipeline(spec, num_trees, max_depth, seed, memory_mb).fit(train)
-    return FittedForest(model, spec)
+    """Fit the pipeline on rows carrying ``label`` and the raw predictor columns.
+
+    ``train`` should have few partitions (see ``spread_for_fit``). As many
+    forests are fitted at once as the cores have room for.
+    """
+    spark, sizes = train.sparkSession, forest_sizes(num_trees)
+    encode = PipelineModel(stages=encoding_stages(spec))
+    rows = encode.transform(train).select("label", "features")
+    at_once = max(1, min(len(sizes), spark.sparkContext.defaultParallelism // rows.rdd.getNumPartitions()))
+    memory_mb = aggregation_memory_mb(spark, at_once)
+
+    def fit(place: int) -> RandomForestRegressionModel:
+        return RandomForestRegressor(
+            featuresCol="features",
+            labelCol="label",
+            predictionCol=f"part{place}",
+            numTrees=sizes[place],
+            maxDepth=max_depth,
+            featureSubsetStrategy="all",
+            subsamplingRate=1.0,
+            bootstrap=True,
+            seed=seed + place,
+            maxBins=32,
+            minInstancesPerNode=1,
+            maxMemoryInMB=memory_mb,
+            cacheNodeIds=True,
+            checkpointInterval=10,
+        ).fit(rows)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        forests = list(pool.map(fit, range(len(sizes))))
+    return FittedForest(PipelineModel(stages=[*encode.stages, *forests, mean_of_forests(sizes, spec)]), spec)
 
 
 def save_model(fitted: FittedForest, path: str) -> None:
@@ -131,5 +170,4 @@ def load_model(path: str) -> PipelineModel:
 
 def predict_with(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Score rows with a loaded pipeline, keeping the input columns and the prediction."""
-    out = model.transform(df)
-    return out.select(*df.columns, "prediction")
+    return model.transform(fill_cores(df)).select(*df.columns, "prediction")

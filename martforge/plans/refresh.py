@@ -1,5 +1,7 @@
 """The daily refresh: stage, publish the mart, train and log, drop staging.
 
+All tables of a run live in one store: a catalog database or a relational one.
+
 Each run rebuilds everything from the raw inputs, so late rows are picked up
 by the next run. Staging and mart writes overwrite, never append, so a rerun
 after an interrupted run reaches the same end state; staging is dropped only
@@ -9,14 +11,17 @@ after every other step succeeded.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.functions.spread import rebalanced, rebalanced_if_few
 from martforge.operators import normalize
 from martforge.operators.feed import FEED_COLUMNS, quarantine, replace_touched_dates, touched_dates, upsert
 from martforge.operators.mart import StagedInputs, build_mart
 from martforge.plans.training import HISTORY_TABLE, IMPORTANCE_TABLE, train_and_log
+from martforge.sources.database import DatabaseStore
 from martforge.sources.store import TableStore
 from martforge.sources.tables import RawInputs, load_csv_inputs
 
@@ -46,17 +51,24 @@ def staged_frames(raw: RawInputs) -> StagedInputs:
     )
 
 
-def write_staging(store: TableStore, staged: StagedInputs) -> None:
-    """Write the five staging tables, replacing earlier ones."""
-    for attr, table in STAGING_TABLES.items():
-        store.overwrite(getattr(staged, attr), table)
+def write_staging(store: TableStore | DatabaseStore, staged: StagedInputs) -> None:
+    """Write the five staging tables side by side, replacing earlier ones.
+
+    An input that comes in too few pieces to keep the cluster busy, such as one
+    compressed CSV file, is spread out first.
+    """
+    def write(attr: str) -> None:
+        store.overwrite(rebalanced_if_few(getattr(staged, attr)), STAGING_TABLES[attr])
+
+    with ThreadPoolExecutor(len(STAGING_TABLES)) as pool:
+        list(pool.map(write, STAGING_TABLES))
 
 
-def read_staging(store: TableStore) -> StagedInputs:
+def read_staging(store: TableStore | DatabaseStore) -> StagedInputs:
     return StagedInputs(**{attr: store.read(table) for attr, table in STAGING_TABLES.items()})
 
 
-def publish_mart(store: TableStore, staged: StagedInputs) -> None:
+def publish_mart(store: TableStore | DatabaseStore, staged: StagedInputs) -> None:
     """Replace the mart's rows, keeping the table's definition."""
     store.replace_rows(build_mart(staged), MART_TABLE)
 
@@ -71,8 +83,8 @@ def refresh_mart_dates(store: TableStore, staged: StagedInputs, feed_lines: Data
     merged = store.read(MERGED_TABLE)
     months = touched_dates(merged).select(F.year("date").alias("year"), F.month("date").alias("month")).distinct()
     affected = store.read(MART_TABLE).join(F.broadcast(months), ["year", "month"], "left_semi")
-    store.overwrite(replace_touched_dates(affected, merged, staged), REFRESHED_TABLE)
-    store.replace_partitions(store.read(REFRESHED_TABLE), MART_TABLE)
+    store.overwrite(rebalanced(replace_touched_dates(affected, merged, staged), "year", "month"), REFRESHED_TABLE)
+    store.replace_partitions(REFRESHED_TABLE, MART_TABLE)
     store.drop(REFRESHED_TABLE)
 
 
@@ -83,14 +95,14 @@ def mart_from_csv(spark: SparkSession, files: dict[str, str], store: TableStore)
     return store.read(MART_TABLE)
 
 
-def cleanup_staging(store: TableStore) -> None:
+def cleanup_staging(store: TableStore | DatabaseStore) -> None:
     for table in STAGING_TABLES.values():
         store.drop(table)
 
 
-def full_refresh(spark: SparkSession, raw: RawInputs, store: TableStore, feed_lines: DataFrame | None = None,
-                 run_id: str | None = None, run_ts: dt.datetime | None = None, stop_after: str | None = None,
-                 **train_options) -> DataFrame:
+def full_refresh(spark: SparkSession, raw: RawInputs, store: TableStore | DatabaseStore,
+                 feed_lines: DataFrame | None = None, run_id: str | None = None, run_ts: dt.datetime | None = None,
+                 stop_after: str | None = None, **train_options) -> DataFrame:
     """Run the daily job and return one row per existing output table with its row count.
 
     With ``feed_lines``, malformed delivery lines go to the quarantine table

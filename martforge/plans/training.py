@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -33,6 +34,8 @@ HISTORY_TABLE = "model_run_history"
 IMPORTANCE_TABLE = "model_feature_importance"
 SAMPLE_TABLE = "training_sample"
 RESIDUALS_TABLE = "test_residuals"
+#: Rows that one task of a fit works on. More tasks would each send the statistics of all tree nodes.
+ROWS_PER_PARTITION = 200_000
 
 
 class DuplicateRunError(ValueError):
@@ -44,17 +47,15 @@ def run_id_for(ts: dt.datetime) -> str:
     return "rf_" + ts.astimezone(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
 
 
-def spread_for_fit(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Spread training rows over the cluster's cores in a repeatable order.
+def spread_for_fit(df: DataFrame, rows: int) -> DataFrame:
+    """Put training rows into a few partitions, by their number alone, in a repeatable order.
 
-    An ordered take leaves a sample in one partition; the forest would then
-    train on one core. Hash partitioning on the row key plus a sort by every
-    column inside each partition keeps bootstrap draws repeatable across reruns:
-    rows that still tie are equal.
+    Hash partitioning on the row key plus a sort by every column inside each
+    partition keeps bootstrap draws repeatable across reruns and clusters: rows
+    that still tie are equal.
     """
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rest = sorted(set(df.columns) - {"id", "holiday_type"})
-    return df.repartition(parts, "id", "holiday_type").sortWithinPartitions("id", "holiday_type", *rest)
+    rest = sorted(set(df.columns) - set(ROW_KEY))
+    return df.repartition(max(1, math.ceil(rows / ROWS_PER_PARTITION)), *ROW_KEY).sortWithinPartitions(*ROW_KEY, *rest)
 
 
 @dataclass
@@ -71,28 +72,29 @@ class PreparedTraining:
         self.kept.unpersist()
 
 
+def prepare_split(split: DataFrame, sample: DataFrame | None = None) -> PreparedTraining:
+    """Keep marked rows (``is_test``) ready for fitting; levels come from ``sample``, or from the train side without one."""
+    used = dict.fromkeys([*ROW_KEY, *TRAINING_COLUMNS])
+    split = split.select(*used, "is_test", label_column().alias("label"))
+    n_test, rows = split.agg(F.count_if("is_test"), F.count("*")).first()
+    split = spread_for_fit(split, rows).cache()
+    train = split.where(~F.col("is_test"))
+    return PreparedTraining(train if sample is None else sample, train, split.where("is_test"), rows - n_test, n_test, split)
+
+
 def prepare_sampled(spark: SparkSession, mart: DataFrame, store: TableStore, n: int = SAMPLE_SIZE,
                     seed: int = SEED) -> PreparedTraining:
-    """Draw and keep the sample as a table, then split it exactly."""
+    """Draw and keep the sample as a table, then split it exactly. Bad sales anywhere in the mart raise, drawn or not."""
+    check_labels(mart)
     store.overwrite(training_sample(mart, n, seed), SAMPLE_TABLE)
     sample = store.read(SAMPLE_TABLE)
-    check_labels(sample)
-    split = holdout_split(sample, seed=seed).withColumn("label", label_column())
-    split = spread_for_fit(split, spark).cache()
-    sizes = split.agg(F.count_if(~F.col("is_test")).alias("tr"), F.count_if("is_test").alias("te")).first()
-    return PreparedTraining(sample, split.where(~F.col("is_test")), split.where(F.col("is_test")),
-                            int(sizes["tr"]), int(sizes["te"]), split)
+    return prepare_split(holdout_split(sample, seed=seed), sample)
 
 
 def prepare_full(spark: SparkSession, mart: DataFrame, seed: int = SEED) -> PreparedTraining:
     """Split the whole mart by per-row draw; levels and fill then come from the train side."""
     check_labels(mart)
-    used = dict.fromkeys([*ROW_KEY, *TRAINING_COLUMNS])
-    split = hash_split(mart, seed=seed).select(*used, "is_test", label_column().alias("label"))
-    split = spread_for_fit(split, spark).cache()
-    sizes = split.agg(F.count_if(~F.col("is_test")).alias("tr"), F.count_if("is_test").alias("te")).first()
-    train = split.where(~F.col("is_test"))
-    return PreparedTraining(train, train, split.where(F.col("is_test")), int(sizes["tr"]), int(sizes["te"]), split)
+    return prepare_split(hash_split(mart, seed=seed))
 
 
 def fit_prepared(prep: PreparedTraining, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
@@ -161,8 +163,8 @@ def train_and_log_runs(spark: SparkSession, mart: DataFrame, store: TableStore,
                        missing_sales: str = "fail") -> list[TrainingRun]:
     """Train and log one forest for each run id and start time in ``runs``.
 
-    The sample is prepared once. The forests are fitted at the same time, which
-    fills cores that a single fit leaves idle; the logs are written one run
+    The sample is prepared once. Forests are fitted and saved at the same time,
+    as one leaves cores idle while it is saved; the logs are written one run
     after the other. ``stop_after`` ('model' or 'importances') ends each run
     after that write, as an interruption would: no history row.
     ``missing_sales`` decides about rows without a sales value, which delivered
@@ -188,9 +190,17 @@ def train_and_log_runs(spark: SparkSession, mart: DataFrame, store: TableStore,
 
     prep = prepare_full(spark, mart, seed) if full_mart else prepare_sampled(spark, mart, store, n, seed)
     try:
-        with ThreadPoolExecutor(len(runs)) as pool:
-            forests = list(pool.map(lambda _: fit_prepared(prep, num_trees, max_depth, seed), runs))
         params = json.dumps({"n_estimators": num_trees, "max_depth": max_depth, "n_jobs": -1, "random_state": seed})
+
+        def fit_and_save(run: tuple[str, dt.datetime]) -> FittedForest:
+            fitted = fit_prepared(prep, num_trees, max_depth, seed)
+            save_model(fitted, model_path(store, run[0]))
+            return fitted
+
+        with ThreadPoolExecutor(len(runs)) as pool:
+            forests = list(pool.map(fit_and_save, runs))
+        if stop_after == "model":
+            return []
         done = [_score_and_log(spark, store, log, prep, fitted, run_id, ts, params, stop_after, excluded)
                 for fitted, (run_id, ts) in zip(forests, runs)]
     finally:
@@ -200,13 +210,11 @@ def train_and_log_runs(spark: SparkSession, mart: DataFrame, store: TableStore,
 
 def _score_and_log(spark: SparkSession, store: TableStore, log: RunLog, prep: PreparedTraining, fitted: FittedForest,
                    run_id: str, ts: dt.datetime, params: str, stop_after: str | None, excluded: int) -> TrainingRun | None:
-    preds = fitted.predict(prep.test).select("id", "holiday_type", "label", "prediction")
+    preds = fitted.predict(prep.test).select("id", "holiday_type", "label", "prediction").cache()
     store.overwrite(residuals(preds, keys=["id", "holiday_type"]), RESIDUALS_TABLE)
     scores = regression_metrics(preds).first()
+    preds.unpersist()
 
-    save_model(fitted, model_path(store, run_id))
-    if stop_after == "model":
-        return None
     log.append_importances(run_id, fitted.importances(spark))
     if stop_after == "importances":
         return None

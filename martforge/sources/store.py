@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from martforge.functions.spread import rebalanced
 
 class TableStore:
     """Catalog tables in one database, created when the store opens."""
@@ -42,7 +43,13 @@ class TableStore:
         return self.spark.table(self.qualified(table))
 
     def overwrite(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        """Drop and recreate ``table`` with the rows of ``df``."""
+        """Drop and recreate ``table`` with the rows of ``df``.
+
+        In a partitioned table every partition gets files of about equal size,
+        few for a small one and several for a large one.
+        """
+        if partition_by:
+            df = rebalanced(df, *partition_by)
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -56,15 +63,16 @@ class TableStore:
         else:
             self.overwrite(df, table)
 
-    def replace_partitions(self, df: DataFrame, table: str) -> None:
-        """Replace the partitions of ``table`` that ``df`` has rows for and leave all others as they are."""
-        setting = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, "dynamic")
-        try:
-            df.select(*self.read(table).columns).write.insertInto(self.qualified(table), overwrite=True)
-        finally:
-            self.spark.conf.set(setting, before)
+    def replace_partitions(self, source: str, table: str) -> None:
+        """Replace the partitions of ``table`` that the table ``source`` has rows for and leave all others as they are.
+
+        Runs in a session of its own, whose settings other threads do not see.
+        """
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        rows = session.table(self.qualified(source)).select(*self.read(table).columns)
+        rows.write.insertInto(self.qualified(table), overwrite=True)
+        self.spark.catalog.refreshTable(self.qualified(table))
 
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows; an absent table is created from the frame."""

@@ -3,11 +3,13 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from martforge.operators.mart import build_mart
-from martforge.plans.refresh import staged_frames
+from martforge.plans.refresh import STAGING_TABLES, full_refresh, staged_frames
 from martforge.schemas import STAGED_SALES
 from martforge.sources import csvio, jdbc
+from martforge.sources.database import DatabaseStore
 from martforge.sources.store import TableStore
 from martforge.sources.tables import load_inputs
 from tests.compare import assert_same_rows
@@ -51,3 +53,34 @@ def test_mart_publish_replaces_rows(spark, staged):
     store.replace_rows(mart, "m")
     store.replace_rows(mart, "m")
     assert store.read("m").count() == mart.count()
+
+
+def test_large_month_gets_several_files(spark):
+    rows = spark.range(200_000).withColumn("month", F.when(F.col("id") % 100 > 0, 1).otherwise(2)).withColumn("x", F.rand(1))
+    store, setting = TableStore.fresh(spark, "t"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "200000")
+    try:
+        store.overwrite(rows, "by_month", ["month"])
+    finally:
+        spark.conf.unset(setting)
+    files = store.read("by_month").select("month", F.input_file_name().alias("file")).distinct().groupBy("month").count()
+    found = {r["month"]: r["count"] for r in files.collect()}
+    assert found[1] > 3 and found[2] == 1
+
+
+def test_daily_job_in_a_database(spark, data_dir):
+    raw = load_inputs(spark, f"{data_dir}/sf0.001")
+    store = DatabaseStore(spark, f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true", "APP", TableStore.fresh(spark, "t").location)
+    small = {"num_trees": 3, "max_depth": 3, "n": 500}
+    with pytest.raises(ValueError):
+        broken = raw.replace(sales=raw.sales.withColumn("sales", F.lit(-2.0)))
+        full_refresh(spark, broken, store, run_id="failed", **small)
+    assert all(store.exists(t) for t in STAGING_TABLES.values()) and store.read("model_run_history").count() == 0
+    expected = build_mart(staged_frames(raw))
+    for runs in (1, 2):
+        found = {r.table_name: r.rows for r in full_refresh(spark, raw, store, run_id=f"run{runs}", **small).collect()}
+        importances = found.pop("model_feature_importance")
+        assert found == {"sales_features_mart": expected.count(), "model_run_history": runs} and importances % runs == 0
+    assert store.read("sales_features_mart").rdd.getNumPartitions() <= 16
+    back = jdbc.restore_column_types(store.read("sales_features_mart"), expected)
+    assert_same_rows(back.collect(), expected.collect(), "mart in the database")
