@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import bpe, chat, lm_scoring, mixing, quality, simhash, token_counts, topk, vector_dedup, warc
+from martforge.llm import (
+    bpe, chat, clustering, lm_scoring, mixing, personal_data, quality, simhash, token_counts, topk, vector_dedup, warc, whitening,
+)
 from martforge.llm.shared import shared_folder
 
 
@@ -73,3 +75,20 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-entropy difference of every document against the ones labelled as good."""
     good = read(spark, folder, "labels").where("quality = 1")
     return lm_scoring.cross_entropy_difference(read(spark, folder, "documents"), good)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, with its distance and the figures of the cluster."""
+    return clustering.describe_clusters(*clustering.cluster_vectors(read(spark, folder, "embeddings")))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by fixed patterns and by a tagger that learns from their finds."""
+    docs = read(spark, folder, "documents")
+    return personal_data.describe_spans(personal_data.find_personal_data(docs, personal_data.train_tagger(docs)))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates along the four directions of largest variance, decorrelated and scaled to variance one."""
+    found = whitening.whiten_vectors(read(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
