@@ -16,7 +16,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.shared import durable
@@ -141,8 +141,7 @@ def describe_clusters(assigned: DataFrame, centroids: np.ndarray) -> DataFrame:
     names = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
     digests = assigned.sparkSession.createDataFrame(names, "cluster int, centroid_sha256 string")
     sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    total = sums.agg(F.sum("cluster_inertia").alias("inertia"))
+    known = sums.join(digests, "cluster").withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
     # One row for each cluster.
-    known = F.broadcast(sums.join(digests, "cluster").join(F.broadcast(total)))
-    return assigned.join(known, "cluster").select(
+    return assigned.join(F.broadcast(known), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -117,6 +117,19 @@ class Grams:
         return np.concatenate([words, np.bincount(self.pair[chosen], minlength=len(self.hashes) - self.vocabulary)])
 
 
+    def own_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How often each word, the one before it and the pair occur in the same document."""
+        owner = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        counts = []
+        for values, size in ((self.words, self.vocabulary), (self.pair, len(self.hashes))):
+            _, place, number = np.unique(owner * size + values, return_inverse=True, return_counts=True)
+            counts.append(number[place])
+        words, pairs = counts
+        previous = np.concatenate([[1], words[:-1]])[:len(words)]
+        previous[self.starts[self.lengths > 0]] = 1
+        return words, previous, pairs
+
+
 def _send(shares: int):
     def send(batches):
         for batch in batches:
@@ -156,8 +169,8 @@ def _add_up(group):
                     ["block", "share", "every", "target", "all_words", "target_words", "vocabulary"])
 
 
-def word_losses(word, previous, pair, words: int, vocabulary: int) -> np.ndarray:
-    """Loss of words from the counts of the word, the one before it and the pair, without the word itself."""
+def word_losses(word, previous, pair, words, vocabulary: int) -> np.ndarray:
+    """Loss of words from the counts of the word, the one before it and the pair, and the number of all words."""
     alone = (word + WORD_PRIOR) / (words + WORD_PRIOR * vocabulary)
     return -np.log((pair + PAIR_PRIOR * alone) / (np.maximum(previous, pair) + PAIR_PRIOR))
 
@@ -167,8 +180,8 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
 
     Returns ``doc_id``, ``n_words``, ``target_loss`` and ``background_loss``
     (means per word, in nats) and ``score``, their difference: the lower, the
-    closer to the target. A word's own occurrence is taken out of the counts
-    that score it, so target documents have no advantage. Texts without words,
+    closer to the target. A document is scored by the counts of all others, so
+    target documents have no advantage. Texts without words,
     null ones included, have null losses. Repeated rows count each time; a
     document without an id is never a target.
     """
@@ -192,13 +205,15 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
             for row in batch.to_pylist():
                 grams, parts = Grams(row, shares), sorted(row["parts"], key=lambda p: p["share"])
                 vocabulary, losses = sum(p["vocabulary"] for p in parts), []
+                own_words, own_previous, own_pairs = grams.own_counts()
                 for name, size, docs_in in (("target", "target_words", grams.target), ("every", "all_words", np.ones_like(grams.target))):
-                    words, own = parts[0][size], np.repeat(docs_in, grams.lengths)
+                    held = np.repeat(docs_in, grams.lengths)
+                    words = parts[0][size] - held * np.repeat(grams.lengths, grams.lengths)
                     counts = np.empty(len(grams.hashes))
                     counts[grams.order] = np.concatenate([unpack_wide(p[name]) for p in parts])
                     counts += grams.counts(docs_in)
-                    each = word_losses(counts[grams.words] - own, counts[grams.previous] - own,
-                                       counts[grams.vocabulary + grams.pair] - own, words, vocabulary)
+                    each = word_losses(counts[grams.words] - held * own_words, counts[grams.previous] - held * own_previous,
+                                       counts[grams.vocabulary + grams.pair] - held * own_pairs, words, vocabulary)
                     sums = np.concatenate([[0], np.cumsum(each)])
                     losses.append(sums[grams.starts + grams.lengths] - sums[grams.starts])
                 empty = grams.lengths == 0

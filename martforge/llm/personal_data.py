@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.llm.shared import durable
+
 KINDS = ("email", "ip", "card", "phone")
 #: Characters of a window; every second half window starts one, which settles the labels of its middle half.
 WINDOW = 64
@@ -290,10 +292,10 @@ def train_tagger(docs: DataFrame, training_windows: int = TRAINING_WINDOWS) -> T
             yield pa.record_batch([pa.array(texts, pa.string()), pa.array(labels, pa.binary()), pa.array(held, pa.bool_())],
                                   ["text", "labels", "held"])
 
-    found = docs.select("text").mapInArrow(label, "text string, labels binary, held boolean")
+    found = durable(docs.select("text").mapInArrow(label, "text string, labels binary, held boolean"))
     order = [F.xxhash64("text", "labels"), F.col("text")]
     rows = [r for held, share in ((True, 2 * training_windows // 3), (False, training_windows // 3))
-            for r in found.where(F.col("held") == held).orderBy(*order).limit(share).collect()]
+            for r in found.where(F.col("held") == held).orderBy(*order).limit(share).coalesce(1).collect()]
     if not rows:
         return Tagger.fresh()
     windows, labels = np.full((len(rows), WINDOW), OUTSIDE), np.zeros((len(rows), WINDOW), dtype=np.int64)

@@ -6,8 +6,8 @@ from martforge.llm.lm_scoring import PAIR_PRIOR, WORD_PRIOR, cross_entropy_diffe
 from tests.llm.rows import ODD_TEXTS, WORDS, documents
 
 
-def plain_loss(text, texts, own, vocabulary):
-    """Mean loss per word of a smoothed word-pair model of ``texts``, with the word itself taken out if the text is its own."""
+def plain_loss(text, texts, vocabulary):
+    """Mean loss per word of a smoothed word-pair model of ``texts``."""
     words, pairs = collections.Counter(), collections.Counter()
     for t in texts:
         chain = ["", *(t or "").split()]
@@ -15,9 +15,8 @@ def plain_loss(text, texts, own, vocabulary):
         pairs.update(zip(chain, chain[1:]))
     total, chain, loss = sum(words.values()) - len(texts), ["", *text.split()], 0.0
     for before, word in zip(chain, chain[1:]):
-        alone = (words[word] - own + WORD_PRIOR) / (total + WORD_PRIOR * vocabulary)
-        pair = pairs[before, word] - own
-        loss -= math.log((pair + PAIR_PRIOR * alone) / (max(words[before] - own, pair) + PAIR_PRIOR))
+        alone = (words[word] + WORD_PRIOR) / (total + WORD_PRIOR * vocabulary)
+        loss -= math.log((pairs[before, word] + PAIR_PRIOR * alone) / (words[before] + PAIR_PRIOR))
     return loss / (len(chain) - 1)
 
 
@@ -33,8 +32,8 @@ def test_losses_and_order(spark):
         if not found[i].n_words:
             assert found[i].score is None
             continue
-        target = plain_loss(text, [texts[j] for j in targets], int(i in targets), vocabulary)
-        background = plain_loss(text, texts, 1, vocabulary)
+        target = plain_loss(text, [texts[j] for j in targets if j != i], vocabulary)
+        background = plain_loss(text, texts[:i] + texts[i + 1:], vocabulary)
         assert abs(found[i].target_loss - target) < 1e-9 and abs(found[i].background_loss - background) < 1e-9
     unseen = [found[i].score for i in range(40, len(texts))]
     assert max(unseen[1 - (40 - len(ODD_TEXTS)) % 2::2]) < min(unseen[(40 - len(ODD_TEXTS)) % 2::2])
@@ -43,3 +42,12 @@ def test_losses_and_order(spark):
 def test_empty_table(spark):
     docs = documents(spark, ["x"])
     assert cross_entropy_difference(docs.limit(0), docs.select("doc_id")).collect() == []
+
+
+def test_labelled_documents_have_no_advantage(spark):
+    draw = random.Random(4)
+    # Every document repeats a few words of its own, which would favour it if it were scored by its own counts.
+    texts = [" ".join([*(draw.choice(WORDS) for _ in range(60)), *[f"own{i} name{i}"] * 20]) for i in range(200)]
+    wanted = spark.createDataFrame([(i,) for i in range(0, 200, 2)], "doc_id bigint")
+    scores = [r.score for r in cross_entropy_difference(documents(spark, texts), wanted).orderBy("doc_id").collect()]
+    assert abs(sum(scores[::2]) - sum(scores[1::2])) / 100 < 0.05
