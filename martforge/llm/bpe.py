@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import base64
 import collections
+import functools
 import hashlib
 import os
+import re
 import zlib
 
 import numpy as np
@@ -44,6 +46,46 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token}
 
 
+#: Stand-ins for a letter, a number, white space and anything else.
+STAND_INS = {r"\p{L}": "a", r"\p{N}": "0", r"\s": "\t", "": "!"}
+
+
+@functools.cache
+def differing_characters() -> dict[int, str]:
+    """Characters that the tokenizer library and the splitting one put in different classes, each with a stand-in.
+
+    The libraries know different versions of Unicode. Text that no pattern
+    matches is dropped in encoding, which shows how the tokenizer sees each one.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([i]): i for i in range(256)}
+    differing = {}
+    seen = {"tokenizer": {}, "splitter": {}}
+    for kind in list(STAND_INS)[:3]:
+        encoding = tiktoken.Encoding("class", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        seen["tokenizer"].update(dict.fromkeys(bytes(encoding.encode_ordinary(every)).decode(), kind))
+        seen["splitter"].update(dict.fromkeys(regex.findall(kind, every), kind))
+    for c in every:
+        kind = seen["tokenizer"].get(c, "")
+        if kind != seen["splitter"].get(c, ""):
+            differing[ord(c)] = STAND_INS[kind]
+    return differing
+
+
+def splitter(pattern: str, differing: dict[int, str]):
+    """Function that cuts a text as the tokenizer library does with ``pattern``, which may use letters, numbers and white space as classes."""
+    whole = regex.compile(pattern)
+    # Rare characters of the higher planes are all taken for unlike ones here, which keeps the search fast.
+    unlike = re.compile("[%s\U00010000-\U0010ffff]" % "".join(re.escape(chr(c)) for c in differing if c < 0x10000))
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or not unlike.search(text):
+            return whole.findall(text)
+        return [text[m.start():m.end()] for m in whole.finditer(text.translate(differing))]
+
+    return split
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compressed 32-bit numbers. Most are small: they take one byte, larger ones are marked there and follow in full."""
     large = values[values >= 255].astype("<u4").view(np.uint8).reshape(-1, 4)
@@ -80,8 +122,10 @@ def word_blocks(docs: DataFrame, pattern: str, shares: int, block_bytes: int = B
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"block bigint, ids array<{id_type}>, lengths binary, codes binary, shares binary, words array<binary>"
 
+    differing = differing_characters()
+
     def cut(batches):
-        find, first = regex.compile(pattern).findall, TaskContext.get().partitionId() << 32
+        find, first = splitter(pattern, differing), TaskContext.get().partitionId() << 32
         made, size, ids, lengths, codes, words = 0, 0, [], [], [], None
         arrow_schema = None
         for batch in batches:

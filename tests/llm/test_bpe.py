@@ -34,3 +34,12 @@ def test_packed_numbers_come_back():
 
     for values in ([], [0], [254, 255, 256, 1 << 31], list(range(1000))):
         assert bpe.unpack(bpe.pack(np.array(values, dtype=np.uint32))).tolist() == values
+
+
+def test_every_character_is_split_as_by_the_library(spark, ranks):
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}1 " for c in every[i:i + 20_000]) for i in range(0, len(every), 20_000)]
+    plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    found = {r.doc_id: r.token_ids for r in bpe.encode_documents(documents(spark, texts), ranks).collect()}
+    for i, text in enumerate(texts):
+        assert found[i] == plain.encode_ordinary(text), i
