@@ -25,6 +25,9 @@ from martforge.llm.components import connected_components
 from martforge.llm.shared import durable
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
+#: Text whose words are held at once.
+PIECE_BYTES = 1 << 20
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 HASH_SEED = 42
 
@@ -37,23 +40,34 @@ GOLAY_GENERATOR = 0b101011100011
 PAIRED_GROUP = 64
 
 
+def _words(text: bytes):
+    """Words of a text, in lists that each cover about ``PIECE_BYTES`` of it."""
+    start = 0
+    while start < len(text):
+        space = SPACE.search(text, start + PIECE_BYTES)
+        end = space.start() if space else len(text)
+        yield WORD.findall(text[start:end])
+        start = end
+
+
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """SimHash of the XXH64 values of all word shingles, A to Z in lower case; zero for a text without words."""
-    words = WORD.findall(text.translate(LOWER))
-    if not words:
-        return 0
-    joined = b" ".join(words)
-    if len(words) <= shingle_words:
-        return xxhash.xxh64_intdigest(joined, HASH_SEED)
-    ends = list(itertools.accumulate(len(w) + 1 for w in words))
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b - 1], HASH_SEED) for a, b in zip([0, *ends], ends[shingle_words - 1:])],
-                      dtype=np.uint64)
-    ones = np.zeros(64, dtype=np.int64)
-    for start in range(0, len(hashes), 255):
-        block = hashes[start:start + 255].view(np.uint8).reshape(-1, 8)
-        ones += np.add.reduce(np.unpackbits(block, axis=1, bitorder="little"), axis=0, dtype=np.uint8)
-    return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view(np.uint64)[0])
+    digest, ones, total, words = xxhash.xxh64_intdigest, np.zeros(64, dtype=np.int64), 0, []
+    for more in _words(text.translate(LOWER)):
+        words = words[max(0, len(words) - shingle_words + 1):] + more if total else words + more
+        if len(words) < shingle_words:
+            continue
+        joined = b" ".join(words)
+        ends = list(itertools.accumulate(len(w) + 1 for w in words))
+        hashes = np.array([digest(joined[a:b - 1], HASH_SEED) for a, b in zip([0, *ends], ends[shingle_words - 1:])],
+                          dtype=np.uint64)
+        for start in range(0, len(hashes), 255):
+            block = hashes[start:start + 255].view(np.uint8).reshape(-1, 8)
+            ones += np.add.reduce(np.unpackbits(block, axis=1, bitorder="little"), axis=0, dtype=np.uint8)
+        total += len(hashes)
+    if not total:
+        return digest(b" ".join(words), HASH_SEED) if words else 0
+    return int(np.packbits(ones * 2 > total, bitorder="little").view(np.uint64)[0])
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

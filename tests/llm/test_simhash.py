@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -84,3 +85,20 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, ["x"]).limit(0)).collect() == []
+
+
+def test_long_texts_are_hashed_in_pieces(monkeypatch):
+    draw = random.Random(8)
+    texts = [t or "" for t in ODD_TEXTS] + [sentence(draw, n) for n in (2, 3, 4, 5, 200)]
+    whole = [fingerprint(t.encode(), 3) for t in texts]
+    assert whole == [plain_fingerprint(t) for t in texts]
+    for size in (1, 7, 64):
+        monkeypatch.setattr("martforge.llm.simhash.PIECE_BYTES", size)
+        assert [fingerprint(t.encode(), 3) for t in texts] == whole
+    monkeypatch.undo()
+    long = sentence(draw, 50_000).encode() * 80
+    tracemalloc.start()
+    fingerprint(long, 3)
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(long) > 20_000_000 and held < 200_000_000
