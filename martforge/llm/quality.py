@@ -18,19 +18,26 @@ from pyspark.sql import functions as F
 
 PASSAGE_BYTES = 1024
 FEATURES = 512
+#: Text whose passages are counted at once, a whole number of passages.
+PIECE_BYTES = 1024 * PASSAGE_BYTES
 #: Labelled documents to learn from; more add little.
 TRAINING_DOCUMENTS = 4000
+#: Longer documents are scored like all others but not learned from, which bounds what the driver gets.
+TRAINING_CHARS = 200_000
 
 
 def passage_features(text: bytes) -> np.ndarray:
     """One row per passage: square roots of the shares of hashed byte pairs. An empty text is one empty passage."""
-    data = np.frombuffer(text, dtype=np.uint8)
-    count = max(1, -(-len(data) // PASSAGE_BYTES))
-    pairs = data.astype(np.int64)
-    pairs[1:] += data[:-1].astype(np.int64) * 257
-    slots = (pairs * 40503 >> 7) % FEATURES + np.arange(len(data)) // PASSAGE_BYTES * FEATURES
-    found = np.bincount(slots, minlength=count * FEATURES).reshape(count, FEATURES).astype(np.float32)
-    return np.sqrt(found / np.maximum(found.sum(axis=1, keepdims=True), 1))
+    data, rows = np.frombuffer(text, dtype=np.uint8), []
+    for start in range(0, max(1, len(data)), PIECE_BYTES):
+        part = data[start:start + PIECE_BYTES]
+        before = np.concatenate([data[max(0, start - 1):start], part[:-1]]).astype(np.int64)
+        count, pairs = max(1, -(-len(part) // PASSAGE_BYTES)), part.astype(np.int64)
+        pairs[len(part) - len(before):] += before * 257
+        slots = (pairs * 40503 >> 7) % FEATURES + np.arange(len(part)) // PASSAGE_BYTES * FEATURES
+        found = np.bincount(slots, minlength=count * FEATURES).reshape(count, FEATURES).astype(np.float32)
+        rows.append(np.sqrt(found / np.maximum(found.sum(axis=1, keepdims=True), 1)))
+    return np.concatenate(rows)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -108,11 +115,13 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training_documents:
     """Learn from labelled documents that are not held out, at most ``training_documents`` of them.
 
     The sample is drawn by a hash of the id, so reruns agree. Labels that are
-    null are passed over. Without any label the model is untrained.
+    null are passed over; of several labels of an id the larger counts, and of
+    several texts the first in order. Texts of more than ``TRAINING_CHARS``
+    characters are left out. Without any label the model is untrained.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
-    drawn = usable.select(F.col("doc_id").alias("labelled_id"), "quality").distinct().orderBy(
-        F.xxhash64("labelled_id"), "labelled_id", "quality").limit(training_documents)
+    drawn = usable.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max("quality").alias("quality")).orderBy(
+        F.xxhash64("labelled_id"), "labelled_id").limit(training_documents)
 
     def encode(batches):
         for batch in batches:
@@ -121,8 +130,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training_documents:
                                    pa.array([x.astype(np.float16).tobytes() for x in found], pa.binary())],
                                   ["id", "quality", "passages"])
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id")).select(
-        "doc_id", "quality", "text").limit(2 * training_documents)
+    short = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.length("text") <= TRAINING_CHARS)
+    texts = short.join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id")).groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
     rows = sorted(texts.mapInArrow(encode, "id string, quality int, passages binary").collect())
     if not rows:
         return AttentionModel.fresh(seed=7)

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -58,3 +59,23 @@ def test_odd_texts_and_missing_labels(spark):
     scores = [r.score for r in quality.score_quality(docs, model).collect()]
     assert len(scores) == len(ODD_TEXTS) and all(0 <= s <= 1 for s in scores)
     assert quality.score_quality(docs.limit(0), model).collect() == []
+
+
+def test_features_of_long_texts_are_counted_in_pieces(monkeypatch):
+    text = sentence(random.Random(8), 3000).encode()
+    whole = quality.passage_features(text)
+    monkeypatch.setattr(quality, "PIECE_BYTES", 2 * quality.PASSAGE_BYTES)
+    assert (quality.passage_features(text) == whole).all() and quality.passage_features(b"").shape == (1, quality.FEATURES)
+    monkeypatch.undo()
+    tracemalloc.start()
+    quality.passage_features(text * 1200)
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(text) * 1200 > 20_000_000 and held < 200_000_000
+
+
+def test_repeated_ids_give_one_example_each(spark):
+    docs = documents(spark, ["good text", "bad text"] * 3).withColumn("doc_id", F.col("doc_id") % 2 + 2)
+    labels = spark.createDataFrame([(2, 1), (2, 1), (3, 0), (3, 1)], "doc_id bigint, quality int")
+    first, second = (quality.train_quality_model(d, labels) for d in (docs, docs.repartition(5)))
+    assert (first.encoder == second.encoder).all()
