@@ -31,6 +31,8 @@ def best_matches(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
 
     A query does not match the vector that has its own id.
     """
+    by_id = np.argsort(ids, kind="stable")
+    vectors, ids = vectors[by_id], ids[by_id]
     size = np.abs(vectors)
     lists = -np.sort(-size, axis=0)
     weight = np.abs(queries).T
@@ -43,7 +45,11 @@ def best_matches(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
         read |= fresh
         unread = np.where(read, 0, last) @ weight
         bar = np.partition(known - unread, len(vectors) - kept, axis=0)[len(vectors) - kept]
-        open_rows, open_queries = np.nonzero((known + unread >= bar))
+        still_open = known + unread >= bar
+        if read.all():
+            # Scores are final. Of vectors that tie for the last places, those with the smallest ids suffice.
+            still_open &= (known > bar) | (np.cumsum(known == bar, axis=0, dtype=np.int32) <= kept)
+        open_rows, open_queries = np.nonzero(still_open)
         if len(open_rows) <= 8 * kept * len(queries):
             break
     other = ids[open_rows] != query_ids[open_queries]
@@ -53,7 +59,7 @@ def best_matches(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
     open_rows, open_queries, scores = open_rows[order], open_queries[order], scores[order]
     place = np.arange(len(order)) - np.searchsorted(open_queries, open_queries)
     best = place < k
-    return open_queries[best], open_rows[best], scores[best]
+    return open_queries[best], by_id[open_rows[best]], scores[best]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

@@ -1,8 +1,10 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.llm.topk import top_matches, whole_components
+from martforge.llm.topk import best_matches, top_matches, whole_components
 
 SCHEMA = "vec_id bigint, embedding array<float>, score string, block int"
 
@@ -28,3 +30,14 @@ def test_fewer_vectors_than_asked(spark):
     table = spark.createDataFrame([(0, [1, 2]), (1, [3, 4]), (1, [3, 4]), (None, [5, 6])], "vec_id bigint, components array<bigint>")
     assert [tuple(r) for r in top_matches(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 11)]
     assert top_matches(table.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+def test_equal_vectors_need_little_memory():
+    vectors, ids = np.ones((8192, 16)), np.random.default_rng(1).permutation(8192)
+    tracemalloc.start()
+    found, rows, scores = best_matches(vectors, ids, vectors[:512], ids[:512], 20)
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held < 400_000_000 and set(scores) == {16.0}
+    for q in (0, 300):
+        assert ids[rows[found == q]].tolist() == [i for i in range(21) if i != ids[q]][:20]
