@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: n, rmse (sales scale) and r2 (log scale)."""
+def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction", by: tuple[str, ...] = ()) -> DataFrame:
+    """One row, or one for each value of the columns ``by``: n, rmse (sales scale) and r2 (log scale)."""
     y, p = F.col(label), F.col(prediction)
-    agg = df.agg(
+    agg = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.pow(F.expm1(y) - F.expm1(p), 2)).alias("mse_sales"),
         F.avg(F.pow(y - p, 2)).alias("mse_log"),
@@ -25,7 +25,7 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
         .when(F.col("mse_log") == 0, F.lit(1.0))
         .when(F.col("n") > 0, F.lit(0.0))
     )
-    return agg.select(F.col("n").cast("bigint"), F.sqrt("mse_sales").alias("rmse"), r2.alias("r2"))
+    return agg.select(*by, F.col("n").cast("bigint"), F.sqrt("mse_sales").alias("rmse"), r2.alias("r2"))
 
 
 def residuals(df: DataFrame, label: str = "label", prediction: str = "prediction", keys: list[str] | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.spread import rebalanced
-from martforge.operators import feed, normalize, reports
+from martforge.operators import drivers, feed, normalize, reports
 from martforge.operators.encoding import (
     DesignSpec, category_levels, check_labels, design_matrix as build_design, dummy_features, label_column,
 )
@@ -23,10 +23,12 @@ from martforge.operators.ranking import audit_run_logs, top_k_features
 from martforge.operators.events import local_event_days, national_event_days, regional_event_days
 from martforge.operators.gapfill import forward_fill, gap_fill
 from martforge.operators.joins import calendar_fields as add_calendar, join_event_flags, join_oil_price, join_store_attributes, join_store_traffic
+from martforge.operators.lags import add_lag_features
 from martforge.operators.mart import build_mart
 from martforge.operators.metrics import regression_metrics as score, residuals as residual_rows
 from martforge.operators.sampling import hash_split, holdout_split, split_sizes, training_sample as draw_sample
-from martforge.plans import refresh
+from martforge.operators.versions import sales_versions
+from martforge.plans import forecast, refresh, validation
 from martforge.plans.model import load_model, predict_with, save_model, training_median
 from martforge.plans.training import IMPORTANCE_TABLE, RunLog, fit_prepared, model_path, prepare_sampled, train_and_log, train_and_log_runs
 from martforge.schemas import MART_COLUMNS, STAGED_SALES, TRAINING_COLUMNS
@@ -154,6 +156,17 @@ def mart_fanout_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.mart_fanout_audit(build_mart(s), s.sales, s.stores, s.traffic, s.oil, s.holidays)
 
 
+def lag_feature_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the mart extended by past sales of the same store and family."""
+    staged, store = _staged(spark, sf_dir), TableStore.fresh(spark)
+    store.replace_rows(add_lag_features(build_mart(staged), staged.sales), "sales_lag_features_mart")
+    return store.read("sales_lag_features_mart")
+
+
+def sales_driver_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return drivers.sales_driver_report(_mart(spark, sf_dir))
+
+
 # --- input reports ---------------------------------------------------------------
 
 def input_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -221,6 +234,13 @@ def upsert_sales_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feed.mark_source(store.read(refresh.STAGING_TABLES["sales"]), winners)
 
 
+def sales_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish every version of every sales figure, replacing what an earlier run published."""
+    store = TableStore.fresh(spark)
+    store.replace_rows(sales_versions(_staged(spark, sf_dir).sales, _feed_lines(spark, sf_dir)), "sales_versions")
+    return store.read("sales_versions")
+
+
 def refresh_mart_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the mart, then rebuild only the dates touched by the merged deliveries."""
     store = TableStore.fresh(spark)
@@ -382,6 +402,50 @@ def score_full_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("id", "holiday_type", "prediction", F.expm1("prediction").alias("predicted_sales"))
 
 
+# --- judging models and forecasting ---------------------------------------------------
+
+def rolling_origin_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return validation.rolling_origin_validation(_mart_table(spark, sf_dir, TableStore.fresh(spark)))
+
+
+def permutation_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    with _fitted(spark, sf_dir) as (_, prep, fitted):
+        return validation.permutation_importance(fitted, prep.test)
+
+
+def compare_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    store = TableStore.fresh(spark)
+    prep = prepare_sampled(spark, _mart_table(spark, sf_dir, store), store)
+    try:
+        return validation.compare_models(prep)
+    finally:
+        prep.release()
+
+
+def scheduled_retraining(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Retrain on the mart, merge the deliveries into it, and retrain again."""
+    store, staged = TableStore.fresh(spark), _staged(spark, sf_dir)
+    store.overwrite(build_mart(staged), refresh.MART_TABLE, ["year", "month"])
+    found = []
+    for run, (run_id, ts) in enumerate(INJECTED_RUNS, start=1):
+        if run > 1:
+            refresh.refresh_mart_dates(store, staged, _feed_lines(spark, sf_dir))
+        found.append({"run": run, **validation.retrain(spark, store.read(refresh.MART_TABLE), store, run_id, ts)})
+    return spark.createDataFrame(found, "run int, n_train bigint, n_test bigint, candidate_r2 double, in_service_r2 double, promoted boolean")
+
+
+def forecast_delivered_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Forecast the delivered days after the history, beside what was delivered."""
+    sales = _staged(spark, sf_dir).sales
+    winners = feed.feed_winners(_feed_lines(spark, sf_dir)).where(F.col("date") > F.lit(forecast.latest_day(sales)))
+    targets = winners.select("date", "store_nbr", "family", "onpromotion", F.col("sales").alias("actual"))
+    return forecast.forecast_days(sales, targets).drop("onpromotion")
+
+
+def hierarchical_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return forecast.hierarchical_forecast(_staged(spark, sf_dir).sales)
+
+
 # --- daily job ------------------------------------------------------------------------
 
 def full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,6 +160,14 @@ def fit_forest(train: DataFrame, spec: DesignSpec, num_trees: int = NUM_TREES, m
     return FittedForest(PipelineModel(stages=[*encode.stages, *forests, mean_of_forests(sizes, spec)]), spec)
 
 
+def fit_boosted_trees(train: DataFrame, spec: DesignSpec, rounds: int = 60, max_depth: int = 6, seed: int = SEED) -> PipelineModel:
+    """Gradient-boosted trees on the same features and rows as the forest."""
+    encode = PipelineModel(stages=encoding_stages(spec))
+    trees = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=rounds, maxDepth=max_depth,
+                         stepSize=0.15, seed=seed, cacheNodeIds=True)
+    return PipelineModel(stages=[*encode.stages, trees.fit(encode.transform(train).select("label", "features"))])
+
+
 def save_model(fitted: FittedForest, path: str) -> None:
     fitted.model.write().overwrite().save(path)
 

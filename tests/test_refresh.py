@@ -98,6 +98,14 @@ def test_only_missing_sales_are_left_out(spark, data_dir):
         train_and_log(spark, mart.withColumn("sales", F.lit(-2.0)), TableStore.fresh(spark, "t"), missing_sales="exclude", **SMALL)
 
 
+def test_one_bad_value_fails_whether_drawn_or_not(spark, data_dir):
+    mart = build_mart(refresh.staged_frames(load_inputs(spark, f"{data_dir}/sf0.001"))).cache()
+    first = mart.agg(F.min("id")).first()[0]
+    bad = mart.withColumn("sales", F.when(F.col("id") == first, -2.0).otherwise(F.col("sales")))
+    with pytest.raises(ValueError, match="1 rows"):
+        train_and_log(spark, bad, TableStore.fresh(spark, "t"), missing_sales="exclude", **{**SMALL, "n": 10})
+
+
 def test_mart_from_csv_equals_mart_from_tables(spark, data_dir):
     raw, store = load_inputs(spark, f"{data_dir}/odd"), TableStore.fresh(spark, "t")
     files = {name: f"{store.location}/files/{name}" for name in ("sales", "traffic", "oil", "stores", "holidays")}
