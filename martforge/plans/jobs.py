@@ -28,7 +28,7 @@ from martforge.operators.mart import build_mart
 from martforge.operators.metrics import regression_metrics as score, residuals as residual_rows
 from martforge.operators.sampling import hash_split, holdout_split, split_sizes, training_sample as draw_sample
 from martforge.operators.versions import sales_versions
-from martforge.plans import forecast, refresh, validation
+from martforge.plans import explain, forecast, refresh, validation
 from martforge.plans.model import load_model, predict_with, save_model, training_median
 from martforge.plans.training import IMPORTANCE_TABLE, RunLog, fit_prepared, model_path, prepare_sampled, train_and_log, train_and_log_runs
 from martforge.schemas import MART_COLUMNS, STAGED_SALES, TRAINING_COLUMNS
@@ -332,6 +332,13 @@ def forest_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read("forest_predictions")
 
 
+def explain_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The effect of every predictor on the forest's prediction of each test row."""
+    with _fitted(spark, sf_dir) as (store, prep, fitted):
+        store.overwrite(explain.explain_predictions(fitted, prep.test, f"{store.location}/explained_trees"), "prediction_effects")
+    return store.read("prediction_effects")
+
+
 def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     with _fitted(spark, sf_dir) as (_, _, fitted):
         return fitted.importances(spark)

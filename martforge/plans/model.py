@@ -13,6 +13,7 @@ encoding rules.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -102,9 +103,9 @@ class FittedForest:
     def forests(self) -> list[RandomForestRegressionModel]:
         return [stage for stage in self.model.stages if isinstance(stage, RandomForestRegressionModel)]
 
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Append the log-scale prediction."""
-        return self.model.transform(fill_cores(df))
+    def predict(self, df: DataFrame, leaf_columns: Sequence[str] = ()) -> DataFrame:
+        """Append the log-scale prediction and, if one column per forest is named, the leaf reached in each of its trees."""
+        return self.model.transform(fill_cores(df), {f.leafCol: c for f, c in zip(self.forests, leaf_columns)})
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """One row per feature in design order: feature and its share of the trees' impurity decrease."""
