@@ -221,8 +221,11 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SP
     sent = blocks.select("block", F.posexplode("words").alias("share", "packed")).where("packed IS NOT NULL")
     encoded = sent.repartition("share").mapInArrow(
         _encode_words(spark.sparkContext.broadcast(ranks), pattern), "block bigint, share int, counts binary, ids binary")
-    returned = encoded.groupBy("block").agg(F.collect_list(F.struct("share", "counts", "ids")).alias("parts"))
-    whole = blocks.select("block", F.col("ids").alias("doc_ids"), "lengths", "codes", "shares").join(returned, "block", "left")
+    # As many tasks as the input has parts, so that none grows with the corpus.
+    tasks = max(shares, blocks.rdd.getNumPartitions())
+    returned = encoded.repartition(tasks, "block").groupBy("block").agg(F.collect_list(F.struct("share", "counts", "ids")).alias("parts"))
+    kept = blocks.select("block", F.col("ids").alias("doc_ids"), "lengths", "codes", "shares").repartition(tasks, "block")
+    whole = kept.join(returned, "block", "left")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return whole.drop("block").mapInArrow(_assemble, f"doc_id {id_type}, token_ids array<int>")
 

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the driver and all executors reach: ``spark.checkpoint.dir``, else one in the warehouse."""
+    """The folder that the driver and all executors reach: ``spark.checkpoint.dir``.
+
+    A local session may leave it unset and gets a folder in the warehouse. On a
+    cluster the warehouse can be a folder of one machine, so there it must be set.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors reach")
     return (root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints").rstrip("/")
 
 

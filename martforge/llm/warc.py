@@ -181,7 +181,11 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     to read single records.
     """
     id_type = index.schema["page_id"].dataType.simpleString()
-    frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("page_id", "record_offset", "record_bytes")).alias("records"))
+    # The index is small whatever the archives hold, so the number of tasks is set by the records it names.
+    size = index.agg(F.sum("record_bytes")).first()[0] or 0
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, size // FRAME_BYTES), size // BUNDLE_BYTES)
+    frames = index.repartition(tasks, "bundle", "frame").groupBy("bundle", "frame").agg(F.collect_list(F.struct("page_id", "record_offset", "record_bytes")).alias("records"))
 
     def read(batches):
         opened = functools.lru_cache(maxsize=8)(functools.partial(read_frames, folder))

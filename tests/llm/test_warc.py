@@ -5,6 +5,7 @@ import uuid
 
 import pyarrow.fs
 import zstandard
+from pyspark.sql import functions as F
 
 from martforge.llm import warc
 from martforge.llm.shared import shared_folder
@@ -54,3 +55,10 @@ def test_no_pages_and_pages_without_id(spark):
     for rows, count in ((pages.limit(0), 0), (pages.selectExpr("cast(null AS bigint) AS page_id", "url", "html"), pages.count())):
         folder = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
         assert warc.read_archives(warc.write_archives(rows, folder), folder).count() == count
+
+
+def test_large_archives_are_read_by_several_tasks(spark):
+    pages = spark.range(12).selectExpr("id AS page_id", "'u' AS url", "repeat(cast(id AS string), 1000000) AS html")
+    folder = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+    records = warc.read_archives(warc.write_archives(pages, folder), folder)
+    assert records.select(F.spark_partition_id()).distinct().count() > 1 and records.count() == 12
