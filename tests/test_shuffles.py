@@ -1,5 +1,6 @@
 """How little the mart, the merge and the lag columns send between tasks, read off their query plans."""
 
+from martforge.operators.lags import lag_features
 from martforge.operators.mart import StagedInputs, build_mart
 
 SALES = "id bigint, date date, store_nbr int, family string, sales double, onpromotion int"
@@ -20,3 +21,8 @@ def test_traffic_joins_before_the_rows_grow_wide(spark):
         holidays=spark.createDataFrame([], "date date, type string, locale string, locale_name string"))
     by_store = [(depth, "date#" in text) for depth, text in _joins(build_mart(staged)) if "store_nbr#" in text]
     assert [with_date for _, with_date in sorted(by_store)] == [False, True]
+
+
+def test_lag_columns_deal_the_sales_out_once(spark):
+    plan = lag_features(spark.createDataFrame([], SALES))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
