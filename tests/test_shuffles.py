@@ -1,5 +1,6 @@
 """How little the mart, the merge and the lag columns send between tasks, read off their query plans."""
 
+from martforge.operators.feed import FEED_COLUMNS, mark_source, merge_winners
 from martforge.operators.lags import lag_features
 from martforge.operators.mart import StagedInputs, build_mart
 
@@ -23,6 +24,23 @@ def test_traffic_joins_before_the_rows_grow_wide(spark):
     assert [with_date for _, with_date in sorted(by_store)] == [False, True]
 
 
+def test_only_delivered_days_are_compared_with_the_deliveries(spark):
+    # Made-up sales: two days of history and one without a date; a delivery for the second day.
+    history = spark.sql("""SELECT * FROM VALUES (1L, DATE'2023-01-01', 1, 'A', 1D, 0), (2L, DATE'2023-01-02', 1, 'A', 2D, 0),
+        (3L, DATE'2023-01-02', 1, 'B', 3D, 0), (4L, NULL, 1, 'A', 4D, 0) AS t(id, date, store_nbr, family, sales, onpromotion)""")
+    winners = spark.sql("SELECT 9L AS id, DATE'2023-01-02' AS date, 1 AS store_nbr, 'A' AS family, 5D AS sales, 0 AS onpromotion")
+    merged = merge_winners(history, winners)
+    expected = {1: "history", 3: "history", 4: "history", 9: "feed"}
+    assert {r.id: r.source for r in merged.collect()} == expected
+    marked = mark_source(merged.select(*FEED_COLUMNS), winners)
+    assert sorted((r.id, r.source) for r in marked.collect()) == sorted(expected.items())
+
+    def empty():
+        return spark.createDataFrame([], SALES)
+
+    assert any(text.startswith("LeftSemi") and "family#" not in text for _, text in _joins(merge_winners(empty(), empty())))
+
+
 def test_lag_columns_deal_the_sales_out_once(spark):
     plan = lag_features(spark.createDataFrame([], SALES))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
