@@ -1,8 +1,11 @@
 """How little the mart, the merge and the lag columns send between tasks, read off their query plans."""
 
+from types import SimpleNamespace
+
 from martforge.operators.feed import FEED_COLUMNS, mark_source, merge_winners
 from martforge.operators.lags import lag_features
 from martforge.operators.mart import StagedInputs, build_mart
+from martforge.plans.model import aggregation_memory_mb
 
 SALES = "id bigint, date date, store_nbr int, family string, sales double, onpromotion int"
 
@@ -44,3 +47,10 @@ def test_only_delivered_days_are_compared_with_the_deliveries(spark):
 def test_lag_columns_deal_the_sales_out_once(spark):
     plan = lag_features(spark.createDataFrame([], SALES))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_tasks_of_one_executor_share_the_memory_for_split_statistics():
+    conf = {"spark.executor.memory": "10g", "spark.executor.cores": "4"}
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(getConf=lambda: conf, defaultParallelism=12))
+    assert aggregation_memory_mb(cluster, tasks_at_once=50) == 640
+    assert aggregation_memory_mb(cluster, tasks_at_once=1) == 2560
