@@ -19,17 +19,22 @@ def sales_driver_report(mart: DataFrame) -> DataFrame:
     """
     known = mart.where(F.col("date").isNotNull() & F.col("store_nbr").isNotNull() & F.col("family").isNotNull()
                        & (F.col("sales") > -1) & ~F.isnan("sales"))
-    once = known.groupBy("id").agg(*[F.any_value(c).alias(c) for c in (*USUAL, "sales", "onpromotion")],
-                                   *[F.max(c).alias(name) for name, c in FLAGS.items()])
+    # Copies of an id agree in date and store, by which the mart's rows already lie together after its traffic join.
+    once = known.groupBy("date", "store_nbr", "id").agg(
+        *[F.any_value(c).alias(c) for c in ("family", "day_of_week", "sales", "onpromotion")],
+        *[F.max(c).alias(name) for name, c in FLAGS.items()])
     holds = {"promotion": F.col("onpromotion") > 0, **{name: F.col(name) for name in FLAGS}}
     number = sum(F.coalesce(flag, F.lit(False)).cast("int") for flag in holds.values())
     driver = F.when(number > 1, "several")
     for name, flag in holds.items():
         driver = driver.when(flag, name)
-    # Cells of one store, family, weekday and driver carry all that the report needs.
-    cells = once.groupBy(*USUAL, driver.alias("driver")).agg(F.count("*").alias("rows"), F.sum(F.log1p("sales")).alias("logs"))
-    usual = cells.where("driver IS NULL").select(*USUAL, (F.col("logs") / F.col("rows")).alias("usual"))
-    compared = cells.where("driver IS NOT NULL").join(usual, USUAL, "left")
+    logs, names = F.log1p("sales"), ["several", *holds]
+    # One row of sums for each store, family and weekday carries all that the report needs.
+    cells = once.withColumn("driver", driver).groupBy(*USUAL).agg(
+        F.avg(F.when(F.col("driver").isNull(), logs)).alias("usual"),
+        F.array(*[F.struct(F.lit(name).alias("driver"), F.count_if(F.col("driver") == name).alias("rows"),
+                           F.sum(F.when(F.col("driver") == name, logs)).alias("logs")) for name in names]).alias("driven"))
+    compared = cells.select("family", "usual", F.inline("driven")).where("rows > 0")
     above = F.sum(F.col("logs") - F.col("rows") * F.col("usual"))
     seen = F.coalesce(F.sum(F.when(F.col("usual").isNotNull(), F.col("rows"))), F.lit(0))
     return compared.groupBy("driver", "family").agg(

@@ -1,7 +1,9 @@
 """How little the mart, the merge and the lag columns send between tasks, read off their query plans."""
 
+import re
 from types import SimpleNamespace
 
+from martforge.operators.drivers import sales_driver_report
 from martforge.operators.feed import FEED_COLUMNS, mark_source, merge_winners
 from martforge.operators.lags import lag_features
 from martforge.operators.mart import StagedInputs, build_mart
@@ -16,13 +18,21 @@ def _joins(df):
     return [(line.index("Join "), line.split("Join ")[1]) for line in plan.splitlines() if "Join " in line]
 
 
-def test_traffic_joins_before_the_rows_grow_wide(spark):
-    staged = StagedInputs(
+def _no_inputs(spark):
+    return StagedInputs(
         sales=spark.createDataFrame([], SALES),
         traffic=spark.createDataFrame([], "date date, store_nbr int, transactions int"),
         oil=spark.createDataFrame([], "date date, dcoilwtico double"),
         stores=spark.createDataFrame([], "store_nbr int, city string, state string, type string, cluster int"),
         holidays=spark.createDataFrame([], "date date, type string, locale string, locale_name string"))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_traffic_joins_before_the_rows_grow_wide(spark):
+    staged = _no_inputs(spark)
     by_store = [(depth, "date#" in text) for depth, text in _joins(build_mart(staged)) if "store_nbr#" in text]
     assert [with_date for _, with_date in sorted(by_store)] == [False, True]
 
@@ -54,3 +64,9 @@ def test_tasks_of_one_executor_share_the_memory_for_split_statistics():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(getConf=lambda: conf, defaultParallelism=12))
     assert aggregation_memory_mb(cluster, tasks_at_once=50) == 640
     assert aggregation_memory_mb(cluster, tasks_at_once=1) == 2560
+
+
+def test_driver_report_groups_the_mart_once_where_its_rows_lie(spark):
+    plan = _plan(sales_driver_report(build_mart(_no_inputs(spark))))
+    assert "hashpartitioning(id#" not in plan
+    assert len(re.findall(r"hashpartitioning\(store_nbr#\d+, family#", plan)) == 1
