@@ -3,6 +3,7 @@
 import re
 from types import SimpleNamespace
 
+from martforge.operators import reports
 from martforge.operators.drivers import sales_driver_report
 from martforge.operators.feed import FEED_COLUMNS, mark_source, merge_winners
 from martforge.operators.lags import lag_features
@@ -70,3 +71,12 @@ def test_driver_report_groups_the_mart_once_where_its_rows_lie(spark):
     plan = _plan(sales_driver_report(build_mart(_no_inputs(spark))))
     assert "hashpartitioning(id#" not in plan
     assert len(re.findall(r"hashpartitioning\(store_nbr#\d+, family#", plan)) == 1
+
+
+def test_fanout_audit_deals_ids_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(reports, "IDS_PER_TASK", 2)
+    staged = _no_inputs(spark)
+    sales = spark.range(5).selectExpr("id", "DATE'2023-01-01' AS date", "1 AS store_nbr", "'A' AS family", "1D AS sales", "0 AS onpromotion")
+    audit = reports.mart_fanout_audit(build_mart(staged.with_sales(sales)), sales, staged.stores, staged.traffic, staged.oil, staged.holidays)
+    by_id = [line for line in _plan(audit).splitlines() if "Exchange hashpartitioning(id#" in line]
+    assert len(by_id) == 2 and all(", 3), REPARTITION_BY_NUM" in line for line in by_id)
