@@ -8,7 +8,9 @@ from martforge.operators.drivers import sales_driver_report
 from martforge.operators.feed import FEED_COLUMNS, mark_source, merge_winners
 from martforge.operators.lags import lag_features
 from martforge.operators.mart import StagedInputs, build_mart
+from martforge.plans import jobs
 from martforge.plans.model import aggregation_memory_mb
+from martforge.sources.store import TableStore
 
 SALES = "id bigint, date date, store_nbr int, family string, sales double, onpromotion int"
 
@@ -80,3 +82,15 @@ def test_fanout_audit_deals_ids_out_by_their_number(spark, monkeypatch):
     audit = reports.mart_fanout_audit(build_mart(staged.with_sales(sales)), sales, staged.stores, staged.traffic, staged.oil, staged.holidays)
     by_id = [line for line in _plan(audit).splitlines() if "Exchange hashpartitioning(id#" in line]
     assert len(by_id) == 2 and all(", 3), REPARTITION_BY_NUM" in line for line in by_id)
+
+
+def test_jobs_keep_only_the_mart_columns_that_they_read(spark, data_dir, monkeypatch):
+    written, overwrite = {}, TableStore.overwrite
+
+    def noted(store, df, table, *args, **options):
+        written[table] = df.columns
+        overwrite(store, df, table, *args, **options)
+
+    monkeypatch.setattr(TableStore, "overwrite", noted)
+    jobs.dummy_encode(spark, f"{data_dir}/sf0.001")
+    assert written["sales_features_mart"] == ["id", "holiday_type", "cluster", "day_of_week", "month", "family"]
