@@ -94,3 +94,5 @@ def test_jobs_keep_only_the_mart_columns_that_they_read(spark, data_dir, monkeyp
     monkeypatch.setattr(TableStore, "overwrite", noted)
     jobs.dummy_encode(spark, f"{data_dir}/sf0.001")
     assert written["sales_features_mart"] == ["id", "holiday_type", "cluster", "day_of_week", "month", "family"]
+    jobs.regression_metrics(spark, f"{data_dir}/sf0.001")
+    assert written["sales_features_mart"] == ["family", "sales"]
