@@ -1,16 +1,20 @@
 """How little the mart, the merge and the lag columns send between tasks, read off their query plans."""
 
 import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 from martforge.operators import reports
 from martforge.operators.drivers import sales_driver_report
 from martforge.operators.feed import FEED_COLUMNS, mark_source, merge_winners
 from martforge.operators.lags import lag_features
+from martforge.operators.joins import repeated_store_days
 from martforge.operators.mart import StagedInputs, build_mart
 from martforge.plans import jobs
 from martforge.plans.model import aggregation_memory_mb
+from martforge.plans.refresh import staged_frames
 from martforge.sources.store import TableStore
+from martforge.sources.tables import load_inputs
 
 SALES = "id bigint, date date, store_nbr int, family string, sales double, onpromotion int"
 
@@ -96,3 +100,29 @@ def test_jobs_keep_only_the_mart_columns_that_they_read(spark, data_dir, monkeyp
     assert written["sales_features_mart"] == ["id", "holiday_type", "cluster", "day_of_week", "month", "family"]
     jobs.regression_metrics(spark, f"{data_dir}/sf0.001")
     assert written["sales_features_mart"] == ["family", "sales"]
+
+
+def test_repeated_store_days_stand_for_traffic_whose_counts_are_not_read(spark):
+    # Made-up traffic: one count, two equal ones, three different ones, and rows without a day or store.
+    traffic = spark.sql("""SELECT * FROM VALUES (DATE'2023-01-01', 1, 10), (DATE'2023-01-02', 1, 5), (DATE'2023-01-02', 1, 5),
+        (DATE'2023-01-03', 1, 1), (DATE'2023-01-03', 1, 2), (DATE'2023-01-03', 1, NULL), (NULL, 1, 3), (NULL, 1, 3)
+        AS t(date, store_nbr, transactions)""")
+    sales = spark.sql("""SELECT id, date, 1 AS store_nbr, 'A' AS family, 1D AS sales, 0 AS onpromotion FROM VALUES
+        (1L, DATE'2023-01-01'), (2L, DATE'2023-01-02'), (3L, DATE'2023-01-03'), (4L, DATE'2023-01-04'), (5L, NULL) AS t(id, date)""")
+    few = repeated_store_days(traffic)
+    staged = replace(_no_inputs(spark), sales=sales)
+    want, found = [sorted(r.id for r in build_mart(replace(staged, traffic=t)).collect()) for t in (traffic, few)]
+    assert few.count() == 5 and found == want == [1, 2, 2, 3, 3, 3, 4, 5]
+
+
+def test_scoring_family_means_does_not_deal_the_sales_out(spark, data_dir, monkeypatch):
+    written, overwrite = {}, TableStore.overwrite
+
+    def noted(store, df, table, *args, **options):
+        written[table] = df.count()
+        overwrite(store, df, table, *args, **options)
+
+    monkeypatch.setattr(TableStore, "overwrite", noted)
+    rows = jobs.residuals(spark, f"{data_dir}/sf0.01").count()
+    assert rows == build_mart(staged_frames(load_inputs(spark, f"{data_dir}/sf0.01"))).count()
+    assert written["repeated_store_days"] < load_inputs(spark, f"{data_dir}/sf0.01").traffic.count() / 10
