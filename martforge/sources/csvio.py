@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows of one written file.
+ROWS_PER_FILE = 1_000_000
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -49,7 +52,9 @@ def _one_line(name: str) -> Column:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header, replacing the folder.
+    """Write ``df`` as compressed CSV files with a header, replacing the folder.
+
+    A compressed file is read by one task, so files hold a bounded number of rows.
 
     Null is written as an empty field and empty text as ``""``, so both read
     back as they were; NaN is written as ``NaN``. A record is one line, so text
@@ -63,5 +68,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escapeQuotes", "true")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )

@@ -84,3 +84,13 @@ def test_daily_job_in_a_database(spark, data_dir):
     assert store.read("sales_features_mart").rdd.getNumPartitions() <= 16
     back = jdbc.restore_column_types(store.read("sales_features_mart"), expected)
     assert_same_rows(back.collect(), expected.collect(), "mart in the database")
+
+
+def test_csv_files_are_compressed_and_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(csvio, "ROWS_PER_FILE", 40)
+    df, path = spark.range(100).coalesce(1), f"{TableStore.fresh(spark, 't').location}/numbers"
+    csvio.write_csv(df, path)
+    back = csvio.read_typed_csv(spark, path, df.schema)
+    files = back.inputFiles()
+    assert len(files) == 3 and all(f.endswith(".csv.gz") for f in files)
+    assert sorted(r.id for r in back.collect()) == list(range(100))
