@@ -84,7 +84,8 @@ def hierarchical_forecast(sales: DataFrame, days: int = 14) -> DataFrame:
         F.date_sub(F.min("date"), 1), F.date_sub(cutoff, HISTORY_DAYS)))).alias("share"))
     ahead = F.explode(F.sequence(F.date_add(cutoff, 1), F.date_add(cutoff, days))).alias("date")
     series = seen.select(*SERIES).distinct().join(share, SERIES, "left").select(*SERIES, F.coalesce("share", F.lit(0.0)).alias("share"), ahead)
-    found = predict_levels(_cells(series, never), fitted).join(values, ["date", *SERIES], "left").select(
+    sold = values.where(F.col("date") > cutoff)
+    found = predict_levels(_cells(series, never), fitted).join(sold, ["date", *SERIES], "left").select(
         "date", *SERIES, F.coalesce("day_sales", F.lit(0.0)).alias("actual"), (F.col("forecast") * F.col("share")).alias("forecast"))
     sums = found.groupingSets([["date", "store_nbr", "family"], ["date", "store_nbr"], ["date", "family"], ["date"]],
                               "date", "store_nbr", "family").agg(

@@ -1,5 +1,6 @@
 """How little the mart, the merge and the lag columns send between tasks, read off their query plans."""
 
+import datetime as dt
 import re
 from dataclasses import replace
 from types import SimpleNamespace
@@ -11,6 +12,7 @@ from martforge.operators.lags import lag_features
 from martforge.operators.joins import repeated_store_days
 from martforge.operators.mart import StagedInputs, build_mart
 from martforge.plans import jobs
+from martforge.plans.forecast import hierarchical_forecast
 from martforge.plans.model import aggregation_memory_mb
 from martforge.plans.refresh import staged_frames
 from martforge.sources.store import TableStore
@@ -126,3 +128,11 @@ def test_scoring_family_means_does_not_deal_the_sales_out(spark, data_dir, monke
     rows = jobs.residuals(spark, f"{data_dir}/sf0.01").count()
     assert rows == build_mart(staged_frames(load_inputs(spark, f"{data_dir}/sf0.01"))).count()
     assert written["repeated_store_days"] < load_inputs(spark, f"{data_dir}/sf0.01").traffic.count() / 10
+
+
+def test_forecast_adds_up_sales_of_recent_days_only(spark):
+    # Made-up sales: one a day of one series.
+    sales = spark.createDataFrame([(i, dt.date(2023, 1, 1) + dt.timedelta(i), 1, "A", 1.0, 0) for i in range(40)], SALES)
+    plan = hierarchical_forecast(sales)._jdf.queryExecution().optimizedPlan().toString()
+    summed = [line for line in plan.splitlines() if "Filter " in line and "isnan(sales#" in line]
+    assert summed and all(re.search(r"date#\d+ > ", line) for line in summed)
